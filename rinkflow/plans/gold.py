@@ -85,18 +85,20 @@ PLAYER_SEASON_COLUMNS = ["player_id", "season", "full_name", "position_code", "s
 
 
 def player_season_stats(skaters: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
-    """Per skater and season totals with shooting percentage."""
-    lines = (skaters.join(games.select("game_id", "season"), "game_id")
-             .join(players.select("player_id", "full_name", F.col("position").alias("position_code")),
-                   "player_id"))
+    """Per skater and season totals with shooting percentage.
+
+    Skater lines are unique per (game, player), so games played is a plain
+    count. Numbers are summed first (a hash aggregate); names are joined to
+    the much smaller result afterwards."""
+    lines = skaters.join(games.select("game_id", "season"), "game_id")
     agg = lines.groupBy("player_id", "season").agg(
-        F.max("full_name").alias("full_name"),
-        F.max("position_code").alias("position_code"),
         F.max("sweater_no").alias("sweater_number"),
-        F.count_distinct("game_id").alias("games_played"),
+        F.count(F.lit(1)).alias("games_played"),
         F.sum("goals").alias("goals"), F.sum("assists").alias("assists"),
         F.sum("plus_minus").alias("plus_minus"), F.sum("pim").alias("pim"),
         F.sum("shots_on_goal").alias("shots"), F.sum("power_play_goals").alias("pp_goals"))
+    agg = agg.join(players.select("player_id", "full_name", F.col("position").alias("position_code")),
+                   "player_id")
     pct = F.when(F.col("shots") > 0, _dec2(F.col("goals") * 100.0 / F.col("shots"), 5)) \
         .otherwise(F.lit(0).cast("decimal(5,2)"))
     return agg.select(
@@ -245,7 +247,7 @@ def player_game_log(skaters: DataFrame, games: DataFrame, players: DataFrame) ->
     """Per skater line with game date, season, opponent and player name."""
     g = games.select("game_id", "game_date", "season", "home_team", "away_team")
     p = players.select("player_id", "full_name", "position")
-    j = skaters.join(g, "game_id").join(p, "player_id")
+    j = skaters.drop("position").join(g, "game_id").join(p, "player_id")
     opp = F.when(F.col("home_away") == "H", F.col("away_team")).otherwise(F.col("home_team"))
     return j.select("player_id", "full_name", "position", "game_id", "game_date", "season", "team_abbrev",
                     opp.alias("opponent"), "home_away", "goals", "assists", "points", "plus_minus", "pim",

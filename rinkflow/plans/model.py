@@ -11,17 +11,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.plans import feeds, gold, silver
+from rinkflow.plans import feeds, gold, search, silver
 from rinkflow.sources import landing
+from rinkflow.session import shared_dir
 from rinkflow.sources.tables import read_table
 
 
 class Hockey:
     """Raw, bronze, silver and gold hockey tables over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: bool = False):
+        """``checkpoint=True`` writes the parsed bronze detail to the shared
+        checkpoint folder once, so jobs that build several silver tables read
+        and parse the raw documents a single time and keep a short lineage."""
         self.spark = spark
         self.root = root
+        self.checkpoint = checkpoint
+        if checkpoint:
+            shared_dir(spark)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -43,10 +50,16 @@ class Hockey:
     def global_feed(self) -> DataFrame:
         return landing.land_global_feed(self.raw("global_feed_pages"))
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Bronze detail with both documents parsed to Variant columns."""
+        p = silver.parsed_detail(self.detail)
+        return p.checkpoint() if self.checkpoint else p
+
     # silver
     @cached_property
     def games(self) -> DataFrame:
-        return silver.silver_games(self.detail)
+        return silver.silver_games(self.parsed)
 
     @cached_property
     def game_ids(self) -> DataFrame:
@@ -54,27 +67,27 @@ class Hockey:
 
     @cached_property
     def players(self) -> DataFrame:
-        return silver.silver_players(self.detail)
+        return silver.silver_players(self.parsed)
 
     @cached_property
     def goals(self) -> DataFrame:
-        return silver.silver_goals(self.detail, self.game_ids)
+        return silver.silver_goals(self.parsed, self.game_ids)
 
     @cached_property
     def penalties(self) -> DataFrame:
-        return silver.silver_penalties(self.detail, self.game_ids)
+        return silver.silver_penalties(self.parsed, self.game_ids)
 
     @cached_property
     def stars(self) -> DataFrame:
-        return silver.silver_three_stars(self.detail, self.game_ids)
+        return silver.silver_three_stars(self.parsed, self.game_ids)
 
     @cached_property
     def skaters(self) -> DataFrame:
-        return silver.silver_skater_stats(self.detail, self.game_ids)
+        return silver.silver_skater_stats(self.parsed, self.game_ids)
 
     @cached_property
     def goalies(self) -> DataFrame:
-        return silver.silver_goalie_stats(self.detail, self.game_ids)
+        return silver.silver_goalie_stats(self.parsed, self.game_ids)
 
     @cached_property
     def media_meta(self) -> DataFrame:
@@ -105,6 +118,22 @@ class Hockey:
     def game_flow(self) -> DataFrame:
         return gold.game_flow(self.period_scoring, self.games)
 
+    # serving tables with search vectors
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if self.checkpoint else df
+
+    @cached_property
+    def game_corpus(self) -> DataFrame:
+        return self._keep(search.game_corpus(self.gold_games))
+
+    @cached_property
+    def player_corpus(self) -> DataFrame:
+        return self._keep(search.player_corpus(self.player_seasons))
+
+    @cached_property
+    def team_corpus(self) -> DataFrame:
+        return self._keep(search.team_corpus(self.team_seasons))
+
     def silver_tables(self) -> dict[str, DataFrame]:
         return {"silver_games": self.games, "silver_players": self.players, "silver_goals": self.goals,
                 "silver_penalties": self.penalties, "silver_three_stars": self.stars,

@@ -34,9 +34,18 @@ def finished_games(df: DataFrame, states=FINISHED_STATES, game_type: int = REGUL
                      & F.col("away_team").isNotNull())
 
 
-def game_rows(detail: DataFrame, summary_col: str = "landing_json", extra: list[str] | None = None) -> DataFrame:
+def parsed_detail(detail: DataFrame) -> DataFrame:
+    """Landed detail with both documents parsed once into Variant columns
+    ``landing`` and ``boxscore``; every silver table reads these."""
+    if "landing" in detail.columns and "boxscore" in detail.columns:
+        return detail
+    return detail.withColumns({"landing": J.parse("landing_json"), "boxscore": J.parse("boxscore_json")})
+
+
+def game_rows(detail: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Typed game header rows from summary documents (no filter)."""
-    v = J.parse(summary_col)
+    detail = parsed_detail(detail)
+    v = F.col("landing")
     start = F.regexp_replace(J.get_str(v, "$.startTimeUTC"), "Z$", "")
     return detail.select(
         "game_id",
@@ -64,6 +73,7 @@ def silver_games(detail: DataFrame) -> DataFrame:
 
 
 def _known(detail: DataFrame, games: DataFrame | None) -> DataFrame:
+    detail = parsed_detail(detail)
     return detail if games is None else with_parent(detail, games, "game_id")
 
 
@@ -76,7 +86,8 @@ def roster_lines(detail: DataFrame, groups: tuple[str, ...]) -> DataFrame:
     """One row per roster entry of the chosen groups on both sides, in document
     order (home before away, groups in the order given), tagged with side,
     team and group. A missing group contributes nothing."""
-    v = J.parse("boxscore_json")
+    detail = parsed_detail(detail)
+    v = F.col("boxscore")
     arrays = []
     for side_key, tag in (("homeTeam", "H"), ("awayTeam", "A")):
         for g in groups:
@@ -111,7 +122,7 @@ def silver_players(detail: DataFrame) -> DataFrame:
 
 def silver_goals(detail: DataFrame, games: DataFrame | None) -> DataFrame:
     """One row per goal with an event id, first occurrence per (game, event)."""
-    d = _known(detail, games).select("game_id", J.parse("landing_json").alias("v"))
+    d = _known(detail, games).select("game_id", F.col("landing").alias("v"))
     periods = d.select("game_id", F.posexplode(J.get_array("v", "$.summary.scoring")).alias("ppos", "per"))
     goals = periods.select("game_id", "ppos", J.get_int("per", "$.periodDescriptor.number").alias("period"),
                            F.posexplode(J.get_array("per", "$.goals")).alias("gpos", "g"))
@@ -149,7 +160,7 @@ GOAL_COLUMNS = ["game_id", "event_id", "period", "time_in_period", "team_abbrev"
 def silver_penalties(detail: DataFrame, games: DataFrame | None) -> DataFrame:
     """One row per penalty (a multiset: identical penalties stay separate).
     Periods without penalties give no row."""
-    d = _known(detail, games).select("game_id", J.parse("landing_json").alias("v"))
+    d = _known(detail, games).select("game_id", F.col("landing").alias("v"))
     periods = d.select("game_id", F.explode(J.get_array("v", "$.summary.penalties")).alias("per"))
     pens = periods.select("game_id", J.get_int("per", "$.periodDescriptor.number").alias("period"),
                           F.explode(J.get_array("per", "$.penalties")).alias("p"))
@@ -172,7 +183,7 @@ def silver_penalties(detail: DataFrame, games: DataFrame | None) -> DataFrame:
 def star_rows(detail: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Three-star elements of summary documents, in document order, with the
     ``carry`` columns of their game row."""
-    d = detail.select("game_id", *carry, J.parse("landing_json").alias("v"))
+    d = parsed_detail(detail).select("game_id", *carry, F.col("landing").alias("v"))
     stars = d.select("game_id", *carry,
                      F.posexplode(J.get_array("v", "$.summary.threeStars")).alias("spos", "s"))
     return stars.select(
