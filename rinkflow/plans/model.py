@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rinkflow.plans import feeds, gold, search, silver
 from rinkflow.sources import landing
@@ -20,18 +20,24 @@ from rinkflow.sources.tables import read_table
 class Hockey:
     """Raw, bronze, silver and gold hockey tables over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, root: str, checkpoint: bool = False):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: bool = False,
+                 raw_where: dict[str, Column] | None = None):
         """``checkpoint=True`` writes the parsed bronze detail to the shared
         checkpoint folder once, so jobs that build several silver tables read
         and parse the raw documents a single time and keep a short lineage."""
         self.spark = spark
         self.root = root
         self.checkpoint = checkpoint
+        self.raw_where = raw_where or {}
         if checkpoint:
             shared_dir(spark)
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """A raw table, restricted by ``raw_where[name]`` when given (for
+        example to rebuild the tables as of an earlier date)."""
+        df = read_table(self.spark, self.root, name)
+        cond = self.raw_where.get(name)
+        return df if cond is None else df.filter(cond)
 
     # bronze
     @cached_property

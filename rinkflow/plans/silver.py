@@ -37,9 +37,12 @@ def finished_games(df: DataFrame, states=FINISHED_STATES, game_type: int = REGUL
 def parsed_detail(detail: DataFrame) -> DataFrame:
     """Landed detail with both documents parsed once into Variant columns
     ``landing`` and ``boxscore``; every silver table reads these."""
-    if "landing" in detail.columns and "boxscore" in detail.columns:
-        return detail
-    return detail.withColumns({"landing": J.parse("landing_json"), "boxscore": J.parse("boxscore_json")})
+    add = {}
+    if "landing" not in detail.columns and "landing_json" in detail.columns:
+        add["landing"] = J.parse("landing_json")
+    if "boxscore" not in detail.columns and "boxscore_json" in detail.columns:
+        add["boxscore"] = J.parse("boxscore_json")
+    return detail.withColumns(add) if add else detail
 
 
 def game_rows(detail: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.plans import feeds, gold, narrative, search, silver
+from rinkflow.operators import ivf
+from rinkflow.operators.relational import row_counts, union_all
+from rinkflow.operators.state import VersionedTable
+from rinkflow.plans import feeds, gold, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
+from rinkflow.session import run_dir
 from rinkflow.sources import landing
 
 
@@ -257,3 +261,198 @@ def search_result_summary(spark: SparkSession, root: str) -> DataFrame:
     h = _h(spark, root)
     hits = search.search_games(h.raw("search_asks"), h.game_corpus)
     return search.search_result_summary(hits, h.gold_games)
+
+
+# ---- run logs and watermarks -------------------------------------------------
+
+def load_status(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 8, 6, 0, 0),
+                minutes: int = 10080) -> DataFrame:
+    return logs.load_status(_h(spark, root).raw("load_log"), as_of, minutes)
+
+
+def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return logs.ingestion_summary(_h(spark, root).raw("load_log"))
+
+
+def classify_load_units(spark: SparkSession, root: str) -> DataFrame:
+    return logs.classify_load_units(_h(spark, root).raw("scoreboard_pages"))
+
+
+WATERMARKS_BEFORE = {"detail": dt.datetime(2025, 12, 1), "scoreboard": None, "global": dt.datetime(2026, 1, 1)}
+
+
+def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    batches = {"detail": h.detail, "scoreboard": h.scoreboards, "media": h.media, "global": h.global_feed}
+    return logs.advance_watermarks(batches, WATERMARKS_BEFORE)
+
+
+# ---- quality -----------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    return quality.check_constraints(h.detail, h.teams)
+
+
+def _all_children(h: Hockey) -> dict[str, DataFrame]:
+    """Child rows flattened from every landed document, known game or not."""
+    p = h.parsed
+    return {"goals": silver.silver_goals(p, None), "penalties": silver.silver_penalties(p, None),
+            "stars": silver.silver_three_stars(p, None), "skaters": silver.silver_skater_stats(p, None),
+            "goalies": silver.silver_goalie_stats(p, None)}
+
+
+def orphan_children(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    return quality.child_orphans(_all_children(h), h.game_ids)
+
+
+def reconcile_children(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    return quality.reconcile_children(h.games, h.goals, h.stars, h.goalies)
+
+
+def spot_check_sample(spark: SparkSession, root: str, n: int = 25, seed: str = "7") -> DataFrame:
+    h = _h(spark, root)
+    children = {"goals": h.goals, "penalties": h.penalties, "stars": h.stars, "skaters": h.skaters,
+                "goalies": h.goalies}
+    return quality.spot_check_sample(h.games, children, n, seed)
+
+
+TABLE_COUNT_BASELINE = dt.datetime(2025, 1, 1)
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    now = _h(spark, root)
+    cut = F.col("fetched_at") < F.lit(TABLE_COUNT_BASELINE).cast("timestamp_ntz")
+    then = Hockey(spark, root, checkpoint=True, raw_where={"landing_docs": cut, "boxscore_docs": cut})
+    cur = row_counts(now.silver_tables(), count_col="rows")
+    base = row_counts(then.silver_tables(), count_col="baseline_rows")
+    return cur.join(base, "table_name").select("table_name", "baseline_rows", "rows",
+                                               (F.col("rows") - F.col("baseline_rows")).alias("change"))
+
+
+def json_path_inventory(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    docs = h.raw("landing_docs").select(F.lit("landing").alias("source"), F.col("fetch_id").alias("doc_id"),
+                                        "payload").unionByName(
+        h.raw("boxscore_docs").select(F.lit("boxscore").alias("source"), F.col("fetch_id").alias("doc_id"),
+                                      "payload"))
+    return quality.json_path_inventory(docs)
+
+
+def classify_fields(spark: SparkSession, root: str) -> DataFrame:
+    return quality.classify_fields(feeds.global_elements(_h(spark, root).raw("global_feed_pages")))
+
+
+def normalize_feed_aliases(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    return quality.normalize_feed_aliases(h.raw("scoreboard_pages"), "scoreboard_pages").unionByName(
+        quality.normalize_feed_aliases(h.raw("media_pages"), "media_pages")).unionByName(
+        quality.normalize_feed_aliases(h.raw("global_feed_pages"), "global_feed_pages"))
+
+
+# ---- maintenance -------------------------------------------------------------
+
+def games_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.replay_game_upserts(maintenance.summary_fetch_games(_h(spark, root).raw("landing_docs")))
+
+
+def replay_game_cascade(spark: SparkSession, root: str, n_games: int = 3) -> DataFrame:
+    h = _h(spark, root)
+    chosen = h.games.select("game_id").orderBy("game_id").limit(n_games)
+    tables = {k: v for k, v in h.silver_tables().items() if k != "silver_players"}
+    return maintenance.cascade_report(tables, chosen)
+
+
+MARK_PROCESSED_AT = dt.datetime(2026, 1, 8, 12, 0, 0)
+MARK_PROCESSED_UPTO = dt.datetime(2025, 6, 30, 0, 0, 0)
+
+
+def mark_bronze_processed(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.mark_processed(_h(spark, root).detail, MARK_PROCESSED_AT, MARK_PROCESSED_UPTO)
+
+
+def stage_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stage documents into a fresh folder under the shared folder and read
+    the staging area back."""
+    h = _h(spark, root)
+    area = run_dir(spark, "staged-documents")
+    landing.write_staged(landing.stage_documents(h.raw("landing_docs"), h.raw("boxscore_docs")), area)
+    return spark.read.parquet(area).select("kind", "game_id", "document")
+
+
+PAYLOAD_TABLES = {"landing_docs": "fetch_id", "boxscore_docs": "fetch_id", "scoreboard_pages": "page_id",
+                  "media_pages": "page_id", "global_feed_pages": "page_id"}
+
+
+def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every payload to Variant, write parsed rows and rejects to a
+    fresh folder, and report per row whether it parsed."""
+    h = _h(spark, root)
+    parsed, rejects = landing.parse_payloads({t: h.raw(t) for t in PAYLOAD_TABLES}, PAYLOAD_TABLES)
+    out = run_dir(spark, "parsed-payloads")
+    parsed.write.partitionBy("source").parquet(f"{out}/parsed")
+    rejects.write.partitionBy("source").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/parsed").select("source", "row_id", "parsed", "is_null")
+
+
+# ---- serving tables and vector index ------------------------------------------
+
+def _serving(h: Hockey) -> dict[str, DataFrame]:
+    return {"game": serving.serving_table(h.gold_games, "game"),
+            "player": serving.serving_table(h.player_seasons, "player"),
+            "team": serving.serving_table(h.team_seasons, "team")}
+
+
+def embed_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    return serving.entity_vectors(_serving(_h(spark, root)))
+
+
+def narratives_needing_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.functions.vectors import HashingEncoder
+    enc = HashingEncoder().name
+    return union_all(serving.needing_refresh(df, entity, enc) for entity, df in _serving(_h(spark, root)).items())
+
+
+def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    s = _serving(_h(spark, root))
+    return quality.enrichment_coverage({f"gold_{k}": v for k, v in s.items()})
+
+
+def build_search_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Aggregate, write prose, encode and write the three serving tables as
+    new versions under the shared folder; report what was written."""
+    h = _h(spark, root)
+    out = run_dir(spark, "serving")
+    counts = []
+    for entity, df in _serving(h).items():
+        table = VersionedTable(spark, f"{out}/gold_{entity}")
+        version = table.write(df)
+        counts.append(table.read().agg(F.count(F.lit(1)).alias("rows"),
+                                       F.count_if(F.col("narrative_vector").isNotNull()).alias("rows_with_vectors"))
+                      .select(F.lit(f"gold_{entity}").alias("table_name"), F.lit(version).alias("version"),
+                              "rows", "rows_with_vectors"))
+    return union_all(counts)
+
+
+N_LISTS = 16
+N_PROBE = 8
+
+
+def partition_vectors(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    assignments, centroids = ivf.partition_vectors(h.game_corpus, ["game_id"], N_LISTS)
+    out = run_dir(spark, "game-lists")
+    (h.game_corpus.select("game_id", "vector").join(assignments, "game_id")
+        .write.partitionBy("list_id").parquet(f"{out}/vectors"))
+    centroids.write.parquet(f"{out}/centroids")
+    return spark.read.parquet(f"{out}/vectors").select("game_id", F.col("list_id").cast("int"))
+
+
+def approx_search_games(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    assignments, centroids = ivf.partition_vectors(h.game_corpus, ["game_id"], N_LISTS)
+    q = search.ask_vectors(h.raw("search_asks").filter(F.col("target") == "games"))
+    hits = ivf.approx_search(q, h.game_corpus, assignments, centroids, ["game_id"], N_PROBE)
+    return hits.select("ask_id", "rank", "game_id", F.round("distance", 4).alias("distance"))
