@@ -37,6 +37,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/version={v}")
 
+    def read_version(self, version: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/version={version}")
+        except AnalysisException:
+            return None
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as exactly ``version`` (replacing a partial or earlier
+        attempt of the same version, so a replayed micro-batch is idempotent)."""
+        df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number. The frame
         must not read the current version lazily while it is being written;

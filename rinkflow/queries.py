@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from rinkflow.operators import ivf
 from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
-from rinkflow.plans import feeds, gold, logs, maintenance, narrative, quality, search, serving, silver
+from rinkflow.plans import feeds, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
+from rinkflow.streaming import ingest as streaming_ingest
 
 
 def _h(spark: SparkSession, root: str) -> Hockey:
@@ -456,3 +457,60 @@ def approx_search_games(spark: SparkSession, root: str) -> DataFrame:
     q = search.ask_vectors(h.raw("search_asks").filter(F.col("target") == "games"))
     hits = ivf.approx_search(q, h.game_corpus, assignments, centroids, ["game_id"], N_PROBE)
     return hits.select("ask_id", "rank", "game_id", F.round("distance", 4).alias("distance"))
+
+
+# ---- incremental and streaming -------------------------------------------------
+
+REFRESH_SPLIT = dt.datetime(2025, 1, 1)
+
+
+def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Two incremental runs over the landed detail (arrivals before a split
+    date, then the rest) into a fresh warehouse; counts after each run."""
+    h = _h(spark, root)
+    wh = incremental.Warehouse(spark, run_dir(spark, "warehouse"))
+    detail = h.detail.checkpoint()
+    rows = []
+    for run, upto in ((1, REFRESH_SPLIT), (2, None)):
+        counts = incremental.refresh_run(wh, detail, h.teams, upto, upto or dt.datetime(2026, 1, 8))
+        rows += [(run, t, int(n)) for t, n in counts.items()]
+    return spark.createDataFrame(rows, "run int, table_name string, rows bigint")
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold tables after the two incremental runs of refresh_silver."""
+    h = _h(spark, root)
+    wh = incremental.Warehouse(spark, run_dir(spark, "warehouse"))
+    detail = h.detail.checkpoint()
+    for upto in (REFRESH_SPLIT, None):
+        incremental.refresh_run(wh, detail, h.teams, upto, upto or dt.datetime(2026, 1, 8))
+    return wh.table("gold_team_seasons").read()
+
+
+def _detail_stream(spark: SparkSession, root: str) -> streaming_ingest.DetailIngest:
+    job = streaming_ingest.DetailIngest(spark, run_dir(spark, "detail-stream"), _h(spark, root).teams)
+    job.run(root)
+    return job
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _detail_stream(spark, root).bronze().select("game_id", "game_state", "home_score", "away_score",
+                                                        "loaded_at")
+
+
+def stream_team_standings(spark: SparkSession, root: str) -> DataFrame:
+    t = _detail_stream(spark, root).warehouse.table("gold_team_seasons").read()
+    return t.select("team_abbrev", "season", "games_played", "wins", "losses", "ot_losses", "points",
+                    "goals_for", "goals_against")
+
+
+def stream_player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    p = _detail_stream(spark, root).warehouse.table("gold_player_seasons").read()
+    return p.select("player_id", "season", "games_played", "goals", "assists", "points", "shots")
+
+
+def stream_global_games(spark: SparkSession, root: str) -> DataFrame:
+    job = streaming_ingest.GlobalFeedIngest(spark, run_dir(spark, "global-stream"))
+    job.run(root)
+    return job.current().select("event_id", "home_name", "away_name", "home_score", "away_score", "winner",
+                                "event_stage", "game_date")
