@@ -23,6 +23,16 @@ def parse(text: ColumnOrName) -> Column:
     return F.try_parse_json(_c(text))
 
 
+def with_parsed(df, text_col: str, out_col: str = "v"):
+    """Add ``out_col`` = the Variant parse of ``text_col``, computed once.
+
+    The parse is produced by a one-element ``explode``, which the optimizer
+    neither inlines into each expression that reads it nor pushes below an
+    earlier repartition, so a document is parsed exactly once and in the
+    tasks that follow the repartition."""
+    return df.select("*", F.explode(F.array(parse(text_col))).alias(out_col))
+
+
 def looks_like_object(text: ColumnOrName) -> Column:
     """Cheap syntactic test that JSON text has an object at its root."""
     return _c(text).rlike(r"^\s*\{")

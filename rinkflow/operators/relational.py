@@ -23,11 +23,22 @@ def _cols(x: str | Sequence[str]) -> list[str]:
 
 
 def pick_per_key(df: DataFrame, keys: str | Sequence[str], order_by: Sequence[Column | str],
-                 latest: bool = False) -> DataFrame:
+                 latest: bool = False, row_id: str | None = None) -> DataFrame:
     """One row per key: the row with the smallest (or, with ``latest``, the
     largest) ordering tuple. The ordering should include a unique tie-break.
+
+    With ``row_id`` (a column unique per row, such as a fetch id) only the
+    small ordering tuple goes through the aggregate, and the winning rows are
+    fetched back with a semi join on ``row_id``. That keeps wide rows (whole
+    documents) out of the aggregation buffers, and because the join key is
+    unique, a key with very many rows does not land in one task.
     """
     keys = _cols(keys)
+    if row_id is not None:
+        order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by], F.col(row_id).alias("_rid"))
+        pick = F.max if latest else F.min
+        winners = df.groupBy(*keys).agg(pick(order).alias("_w")).select(F.col("_w._rid").alias(row_id))
+        return df.join(winners, row_id, "left_semi")
     rest = [c for c in df.columns if c not in keys]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     payload = F.struct(*[F.col(c) for c in rest])

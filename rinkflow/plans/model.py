@@ -59,7 +59,8 @@ class Hockey:
     @cached_property
     def parsed(self) -> DataFrame:
         """Bronze detail with both documents parsed to Variant columns."""
-        p = silver.parsed_detail(self.detail)
+        p = landing.land_game_details(self.raw("landing_docs"), self.raw("boxscore_docs"), keep_parsed=True)
+        p = p.drop("landing_json", "boxscore_json")
         return p.checkpoint() if self.checkpoint else p
 
     # silver

@@ -20,12 +20,13 @@ DETAIL_COLUMNS = ["game_id", "game_date", "season", "game_type", "home_team", "a
                   "home_score", "away_score", "game_state", "landing_json", "boxscore_json", "loaded_at"]
 
 
-def detail_rejection(docs: DataFrame) -> Column:
+def detail_rejection(docs: DataFrame, parsed: str | None = None) -> Column:
     """Reason a summary or boxscore fetch is unusable, NULL when valid.
 
     Valid: HTTP 200, payload is a JSON object and its id equals game_id.
+    ``parsed`` names a column already holding the parsed payload.
     """
-    v = J.parse("payload")
+    v = F.col(parsed) if parsed else J.parse("payload")
     doc_id = J.get_long(v, "$.id")
     return (F.when(F.col("http_status") != 200, F.lit("http_status"))
             .when(F.col("payload").isNull(), F.lit("null_payload"))
@@ -35,8 +36,10 @@ def detail_rejection(docs: DataFrame) -> Column:
 
 
 def earliest_valid_documents(docs: DataFrame) -> DataFrame:
-    """Per game, the earliest valid fetch (ties: lowest fetch_id)."""
-    valid = docs.filter(detail_rejection(docs).isNull()).select("game_id", "fetched_at", "fetch_id", "payload")
+    """Per game, the earliest valid fetch (ties: lowest fetch_id), with its
+    parsed document in ``v``."""
+    p = J.with_parsed(docs.select("game_id", "fetched_at", "fetch_id", "http_status", "payload"), "payload")
+    valid = p.filter(detail_rejection(p, "v").isNull()).drop("http_status")
     return pick_per_key(valid, "game_id", ["fetched_at", "fetch_id"])
 
 
@@ -62,32 +65,34 @@ def promote_header(v: Column) -> list[Column]:
     ]
 
 
-def land_game_details(landing: DataFrame, boxscore: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def land_game_details(landing: DataFrame, boxscore: DataFrame, existing: DataFrame | None = None,
+                      keep_parsed: bool = False) -> DataFrame:
     """New bronze detail rows: a game's earliest valid summary paired with its
     earliest valid boxscore, header fields promoted. Games already in
     ``existing`` are left out (first write wins); a game missing either
-    document waits for a later run.
+    document waits for a later run. With ``keep_parsed`` the parsed
+    documents come along as Variant columns ``landing`` and ``boxscore``.
     """
     lnd = earliest_valid_documents(landing).select(
-        "game_id", F.col("payload").alias("landing_json"), F.col("fetched_at").alias("l_at"))
+        "game_id", F.col("payload").alias("landing_json"), F.col("v").alias("_lv"), F.col("fetched_at").alias("l_at"))
     box = earliest_valid_documents(boxscore).select(
-        "game_id", F.col("payload").alias("boxscore_json"), F.col("fetched_at").alias("b_at"))
+        "game_id", F.col("payload").alias("boxscore_json"), F.col("v").alias("_bv"), F.col("fetched_at").alias("b_at"))
     pairs = lnd.join(box, "game_id", "inner")
     if existing is not None:
         pairs = pairs.join(existing.select("game_id"), "game_id", "left_anti")
-    v = J.parse("landing_json")
+    parsed = [F.col("_lv").alias("landing"), F.col("_bv").alias("boxscore")] if keep_parsed else []
     return pairs.select(
-        "game_id", *promote_header(v), "landing_json", "boxscore_json",
-        F.greatest("l_at", "b_at").alias("loaded_at"))
+        "game_id", *promote_header(F.col("_lv")), "landing_json", "boxscore_json",
+        F.greatest("l_at", "b_at").alias("loaded_at"), *parsed)
 
 
-def _land_pages(pages: DataFrame, keys: Sequence[str], valid: Column, items: Column,
+def _land_pages(pages: DataFrame, keys: Sequence[str], items_path: str | None, items,
                 latest: bool, existing: DataFrame | None) -> DataFrame:
     tie = "page_id"
-    kept = pick_per_key(pages.filter(valid).select(*keys, "fetched_at", tie, "payload"),
-                        list(keys), ["fetched_at", tie], latest=latest)
-    v = J.parse("payload")
-    out = (kept.withColumn("game_count", F.size(items(v)))
+    p = J.with_parsed(pages.select(*keys, "fetched_at", tie, "payload"), "payload")
+    valid = p.filter(page_rejection(items_path, "v").isNull())
+    kept = pick_per_key(valid, list(keys), ["fetched_at", tie], latest=latest)
+    out = (kept.withColumn("game_count", F.size(items(F.col("v"))))
                .filter(F.col("game_count") > 0)
                .select(*keys, F.col("game_count").cast("int").alias("game_count"),
                        F.col("payload").alias("raw_response"), F.col("fetched_at").alias("loaded_at")))
@@ -96,10 +101,10 @@ def _land_pages(pages: DataFrame, keys: Sequence[str], valid: Column, items: Col
     return out
 
 
-def page_rejection(items_path: str | None) -> Column:
+def page_rejection(items_path: str | None, parsed: str | None = None) -> Column:
     """Reason a feed page is unusable: NULL payload, not JSON, or not the
     expected shape (an object holding ``items_path``, or a root array)."""
-    v = J.parse("payload")
+    v = F.col(parsed) if parsed else J.parse("payload")
     if items_path is None:
         shape = J.looks_like_array("payload") & J.get_array(v, "$").isNotNull()
         what = "not_array"
@@ -119,20 +124,20 @@ def page_rejects(pages: DataFrame, items_path: str | None, source: str) -> DataF
 def land_scoreboards(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Daily scoreboard pages: earliest valid fetch per (game_date, page_no),
     empty days dropped, with the number of games listed."""
-    return _land_pages(pages, ["game_date", "page_no"], page_rejection("$.games").isNull(),
+    return _land_pages(pages, ["game_date", "page_no"], "$.games",
                        lambda v: J.get_array(v, "$.games"), False, existing)
 
 
 def land_media_scoreboards(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Media scoreboard pages: earliest valid fetch per (game_date, page_no)."""
-    return _land_pages(pages, ["game_date", "page_no"], page_rejection("$.events").isNull(),
+    return _land_pages(pages, ["game_date", "page_no"], "$.events",
                        lambda v: J.get_array(v, "$.events"), False, existing)
 
 
 def land_global_feed(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Rolling global feed: one row per (game_date, api_offset, page_no), the
     latest valid fetch winning, root array required."""
-    return _land_pages(pages, ["game_date", "api_offset", "page_no"], page_rejection(None).isNull(),
+    return _land_pages(pages, ["game_date", "api_offset", "page_no"], None,
                        lambda v: J.get_array(v, "$"), True, existing)
 
 
@@ -143,7 +148,7 @@ def stage_documents(landing: DataFrame, boxscore: DataFrame, staged: DataFrame |
     def one(df: DataFrame, kind: str) -> DataFrame:
         ok = df.filter(J.looks_like_object("payload") & J.parse("payload").isNotNull())
         first = pick_per_key(ok.select("game_id", "fetched_at", "fetch_id", "payload"), "game_id",
-                             ["fetched_at", "fetch_id"])
+                             ["fetched_at", "fetch_id"], row_id="fetch_id")
         return first.select(F.lit(kind).alias("kind"), "game_id", F.col("payload").alias("document"))
     out = one(landing, "landing").unionByName(one(boxscore, "boxscore"))
     if staged is not None:

@@ -10,8 +10,21 @@ FEED_TABLES = ("landing_docs", "boxscore_docs", "scoreboard_pages", "media_pages
                "global_feed_pages", "team_ref", "load_log", "search_asks")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound and runs where the scan runs; a raw table held
+    in a few large row groups would otherwise be parsed by a few tasks. A
+    scan that already has enough splits is left untouched (no shuffle)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if "payload" in df.columns else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
