@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a file stream (new files in ``root`` named like it
     are picked up as they arrive)."""
-    schema = read_table(spark, root, name).schema
+    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
