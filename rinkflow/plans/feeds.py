@@ -270,3 +270,44 @@ def stage_codes(pages: DataFrame) -> DataFrame:
     labels = F.create_map(*[x for k, v in STAGE_LABELS.items() for x in (F.lit(k), F.lit(v))])
     return counts.select("stage_id", F.coalesce(F.try_element_at(labels, F.col("stage_id")), F.lit("UNKNOWN"))
                          .alias("label"), "n_elements")
+
+
+# Reference SQL (DuckDB): distinct events and rows per date of the global feed.
+FEED_VOLUME_SQL = """
+WITH ok AS (SELECT * FROM global_feed_pages WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'),
+ev AS (SELECT ok.game_date, json_extract_string(e.value, '$.eventId') AS event_id FROM ok, json_each(ok.payload) e)
+SELECT r.game_date, coalesce(v.n_events, 0) AS n_events, r.n_rows
+FROM (SELECT game_date, count(*) AS n_rows FROM ok GROUP BY game_date) r
+LEFT JOIN (SELECT game_date, count(DISTINCT event_id) AS n_events FROM ev GROUP BY game_date) v
+  ON r.game_date = v.game_date
+"""
+
+# Reference SQL (DuckDB): dates with a finished regular-season game.
+SEASON_DATES_SQL = """
+WITH e AS (
+  SELECT g.value AS e FROM scoreboard_pages s, json_each(s.payload, '$.games') g
+  WHERE json_valid(s.payload) AND json_type(s.payload, '$.games') = 'ARRAY'
+)
+SELECT TRY_CAST(json_extract_string(e, '$.gameDate') AS DATE) AS game_date,
+       min(TRY_CAST(json_extract_string(e, '$.season') AS INTEGER)) AS season
+FROM e
+WHERE TRY_CAST(json_extract_string(e, '$.gameType') AS INTEGER) = 2
+  AND json_extract_string(e, '$.gameState') IN ('OFF', 'FINAL')
+  AND TRY_CAST(json_extract_string(e, '$.gameDate') AS DATE) IS NOT NULL
+GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): scoreboard dates to fetch for the standard ranges
+# (2021-10-01..2022-06-30 and 2025-12-20..2026-02-01) as of 2026-01-08.
+PLAN_BACKFILL_SQL = """
+WITH r(s, e) AS (VALUES (DATE '2021-10-01', DATE '2022-06-30'), (DATE '2025-12-20', DATE '2026-02-01')),
+wanted AS (
+  SELECT DISTINCT CAST(d AS DATE) AS game_date
+  FROM r, generate_series(CAST(s AS TIMESTAMP), CAST(least(e, DATE '2026-01-08') AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+  WHERE s <= DATE '2026-01-08'
+)
+SELECT game_date FROM wanted
+WHERE game_date NOT IN (
+  SELECT game_date FROM scoreboard_pages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.games') = 'ARRAY')
+"""

@@ -87,3 +87,26 @@ def advance_watermarks(batches: dict[str, DataFrame], marks: dict[str, dt.dateti
             F.coalesce(F.col("_max"), prev).alias("new_mark"))
         out = r if out is None else out.unionByName(r)
     return out
+
+
+# Reference SQL (DuckDB) for the status screen with its standard parameters:
+# as of 2026-01-08 06:00:00, the last 10080 minutes.
+LOAD_STATUS_SQL = """
+SELECT log_id, source, unit_key, status, records_inserted, logged_at, substr(message, 1, 4000) AS message
+FROM load_log
+WHERE logged_at > TIMESTAMP '2026-01-08 06:00:00' - INTERVAL 10080 MINUTE
+  AND logged_at <= TIMESTAMP '2026-01-08 06:00:00'
+ORDER BY logged_at DESC, log_id DESC
+"""
+
+# Reference SQL (DuckDB) for the ingestion summary.
+INGESTION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM load_log)
+SELECT lower(source) AS source, status, count(*) AS entries,
+       CASE WHEN status = 'SUCCESS' THEN sum(records_inserted) END AS records_inserted,
+       CASE WHEN status = 'SUCCESS' THEN min(logged_at) END AS first_at,
+       CASE WHEN status = 'SUCCESS' THEN max(logged_at) END AS last_at,
+       CASE WHEN status = 'SUCCESS' THEN count(DISTINCT log_id) END AS batches
+FROM d
+GROUP BY lower(source), status
+"""

@@ -293,3 +293,14 @@ def search_result_summary(game_hits: DataFrame, gold_games: DataFrame) -> DataFr
         F.avg(F.col("margin").cast("double")).alias("avg_margin"),
         F.count_if(F.col("period_type").isin("OT", "SO")).cast("int").alias("ot_so_count"),
         F.avg("distance").alias("avg_distance"))
+
+
+def player_search_summary(player_hits: DataFrame) -> DataFrame:
+    """Per player request: hits and the mean points, goals, assists and
+    reported distance of the returned player-seasons."""
+    return player_hits.groupBy("ask_id").agg(
+        F.count(F.lit(1)).cast("int").alias("hits"),
+        F.avg(F.col("points").cast("double")).alias("avg_points"),
+        F.avg(F.col("goals").cast("double")).alias("avg_goals"),
+        F.avg(F.col("assists").cast("double")).alias("avg_assists"),
+        F.avg("distance").alias("avg_distance"))

@@ -514,3 +514,8 @@ def stream_global_games(spark: SparkSession, root: str) -> DataFrame:
     job.run(root)
     return job.current().select("event_id", "home_name", "away_name", "home_score", "away_score", "winner",
                                 "event_stage", "game_date")
+
+
+def player_search_summary(spark: SparkSession, root: str) -> DataFrame:
+    h = _h(spark, root)
+    return search.player_search_summary(search.search_players(h.raw("search_asks"), h.player_corpus))

@@ -180,3 +180,69 @@ def parse_payloads(tables: dict[str, DataFrame], id_cols: dict[str, str]) -> tup
     parsed = parsed.withColumn("parsed", F.col("payload").isNotNull())
     rejects = parsed.filter(~F.col("parsed") & ~F.col("is_null")).select("source", "row_id", "text")
     return parsed.drop("text"), rejects
+
+
+# Reference SQL (DuckDB): earliest readable scoreboard page per (date, page),
+# empty days dropped.
+LAND_SCOREBOARDS_SQL = """
+WITH ok AS (
+  SELECT *, row_number() OVER (PARTITION BY game_date, page_no ORDER BY fetched_at, page_id) AS rn
+  FROM scoreboard_pages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.games') = 'ARRAY'
+)
+SELECT game_date, page_no, CAST(json_array_length(payload, '$.games') AS INTEGER) AS game_count,
+       payload AS raw_response, fetched_at AS loaded_at
+FROM ok WHERE rn = 1 AND json_array_length(payload, '$.games') > 0
+"""
+
+# Reference SQL (DuckDB): earliest readable media page per (date, page).
+LAND_MEDIA_SCOREBOARDS_SQL = """
+WITH ok AS (
+  SELECT *, row_number() OVER (PARTITION BY game_date, page_no ORDER BY fetched_at, page_id) AS rn
+  FROM media_pages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.events') = 'ARRAY'
+)
+SELECT game_date, page_no, CAST(json_array_length(payload, '$.events') AS INTEGER) AS game_count,
+       payload AS raw_response, fetched_at AS loaded_at
+FROM ok WHERE rn = 1 AND json_array_length(payload, '$.events') > 0
+"""
+
+# Reference SQL (DuckDB): latest root-array fetch per (date, offset, page).
+LAND_GLOBAL_FEED_SQL = """
+WITH ok AS (
+  SELECT *, row_number() OVER (PARTITION BY game_date, api_offset, page_no
+                               ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM global_feed_pages
+  WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+)
+SELECT game_date, api_offset, page_no, CAST(json_array_length(payload) AS INTEGER) AS game_count,
+       payload AS raw_response, fetched_at AS loaded_at
+FROM ok WHERE rn = 1 AND json_array_length(payload) > 0
+"""
+
+# Reference SQL (DuckDB): landed detail, one row per game with both documents.
+LAND_GAME_DETAILS_SQL = """
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at, fetch_id) AS rn
+  FROM landing_docs
+  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND TRY_CAST(json_extract_string(payload, '$.id') AS BIGINT) = game_id
+), b AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at, fetch_id) AS rn
+  FROM boxscore_docs
+  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND TRY_CAST(json_extract_string(payload, '$.id') AS BIGINT) = game_id
+)
+SELECT l.game_id,
+       TRY_CAST(json_extract_string(l.payload, '$.gameDate') AS DATE) AS game_date,
+       TRY_CAST(json_extract_string(l.payload, '$.season') AS INTEGER) AS season,
+       TRY_CAST(json_extract_string(l.payload, '$.gameType') AS INTEGER) AS game_type,
+       json_extract_string(l.payload, '$.homeTeam.abbrev') AS home_team,
+       json_extract_string(l.payload, '$.awayTeam.abbrev') AS away_team,
+       TRY_CAST(json_extract_string(l.payload, '$.homeTeam.score') AS INTEGER) AS home_score,
+       TRY_CAST(json_extract_string(l.payload, '$.awayTeam.score') AS INTEGER) AS away_score,
+       json_extract_string(l.payload, '$.gameState') AS game_state,
+       l.payload AS landing_json, b.payload AS boxscore_json,
+       greatest(l.fetched_at, b.fetched_at) AS loaded_at
+FROM l JOIN b ON l.game_id = b.game_id AND l.rn = 1 AND b.rn = 1
+"""
