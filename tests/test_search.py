@@ -157,3 +157,19 @@ def test_semantic_search_matches_brute_force(spark, sf001):
         ranked = sorted(got.get(qid, []))
         assert [x[1] for x in ranked] == [k for k, _ in hits]
         assert all(abs(x[2] - round(d, 4)) < 1e-9 for x, (_, d) in zip(ranked, hits))
+
+
+def test_approx_search_recall(spark, sf001):
+    exact, approx = {}, {}
+    for r in Q.semantic_search_games(spark, sf001).collect():
+        exact.setdefault(r.ask_id, set()).add(r.game_id)
+    for r in Q.approx_search_games(spark, sf001).collect():
+        approx.setdefault(r.ask_id, []).append(r)
+    hit = total = 0
+    for aid, ids in exact.items():
+        total += len(ids)
+        hit += len(ids & {r.game_id for r in approx.get(aid, [])})
+        assert len(approx[aid]) == len(ids)
+        ranked = sorted(approx[aid], key=lambda r: r.rank)
+        assert all(x.distance <= y.distance for x, y in zip(ranked, ranked[1:]))
+    assert hit / total >= 0.95
