@@ -311,3 +311,52 @@ WHERE game_date NOT IN (
   SELECT game_date FROM scoreboard_pages
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.games') = 'ARRAY')
 """
+
+# Reference SQL (DuckDB): one row per global-feed event, latest fetch wins.
+SILVER_GLOBAL_GAMES_SQL = """
+WITH e AS (
+  SELECT p.page_id, p.fetched_at, p.game_date, CAST(x.key AS INTEGER) AS pos, x.value AS e
+  FROM global_feed_pages p, json_each(p.payload) x
+  WHERE json_valid(p.payload) AND json_type(p.payload) = 'ARRAY'
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY json_extract_string(e, '$.eventId')
+                               ORDER BY fetched_at DESC, page_id DESC, pos) AS rn
+  FROM e WHERE json_extract_string(e, '$.eventId') IS NOT NULL
+)
+SELECT json_extract_string(e, '$.eventId') AS event_id, json_extract_string(e, '$.tournamentId') AS tournament_id,
+       json_extract_string(e, '$.tournamentName') AS tournament_name,
+       json_extract_string(e, '$.tournamentType') AS tournament_type,
+       json_extract_string(e, '$.homeName') AS home_name, json_extract_string(e, '$.awayName') AS away_name,
+       json_extract_string(e, '$.homeScore') AS home_score, json_extract_string(e, '$.awayScore') AS away_score,
+       json_extract_string(e, '$.homeResultPeriod1') AS home_p1, json_extract_string(e, '$.homeResultPeriod2') AS home_p2,
+       json_extract_string(e, '$.homeResultPeriod3') AS home_p3, json_extract_string(e, '$.awayResultPeriod1') AS away_p1,
+       json_extract_string(e, '$.awayResultPeriod2') AS away_p2, json_extract_string(e, '$.awayResultPeriod3') AS away_p3,
+       json_extract_string(e, '$.eventStage') AS event_stage, json_extract_string(e, '$.winner') AS winner,
+       json_extract_string(e, '$.startDateTimeUtc') AS start_utc, game_date
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): integer stage ids of global-feed elements.
+STAGE_CODES_SQL = """
+WITH e AS (
+  SELECT TRY_CAST(trim(json_extract_string(x.value, '$.eventStageId')) AS INTEGER) AS stage_id
+  FROM global_feed_pages p, json_each(p.payload) x
+  WHERE json_valid(p.payload) AND json_type(p.payload) = 'ARRAY'
+    AND regexp_matches(json_extract_string(x.value, '$.eventStageId'), '^\\s*-?\\d+\\s*$')
+)
+SELECT stage_id,
+       CASE stage_id WHEN 1 THEN 'SCHEDULED' WHEN 2 THEN 'LIVE' WHEN 3 THEN 'FINISHED' WHEN 6 THEN 'EXTRA_TIME'
+         WHEN 14 THEN 'FIRST_PERIOD' WHEN 15 THEN 'SECOND_PERIOD' WHEN 16 THEN 'THIRD_PERIOD'
+         WHEN 38 THEN 'HALF_TIME' WHEN 242 THEN 'FULL_TIME' ELSE 'UNKNOWN' END AS label,
+       count(*) AS n_elements
+FROM e WHERE stage_id IS NOT NULL GROUP BY stage_id
+"""
+
+# Reference SQL (DuckDB): scoreboard pages listing a game of season 20242025.
+DOCS_FOR_SEASON_SQL = """
+SELECT page_id, game_date, page_no, CAST(count(*) AS INTEGER) AS n_in_season
+FROM scoreboard_pages p, json_each(p.payload, '$.games') g
+WHERE json_valid(p.payload) AND json_type(p.payload, '$.games') = 'ARRAY'
+  AND TRY_CAST(json_extract_string(g.value, '$.season') AS INTEGER) = 20242025
+GROUP BY page_id, game_date, page_no
+"""

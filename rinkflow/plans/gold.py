@@ -261,3 +261,33 @@ def three_stars_report(stars: DataFrame, games: DataFrame) -> DataFrame:
             .select("game_id", "game_date", "home_team", "away_team", "home_score", "away_score", "star_rank",
                     "player_name", "team_abbrev", "position", "goals", "assists", "points")
             .orderBy(F.col("game_date").desc_nulls_last(), F.col("game_id").desc(), F.col("star_rank").asc()))
+
+
+def _silver_games_sql() -> str:
+    from rinkflow.plans.silver import SILVER_GAMES_SQL
+    return SILVER_GAMES_SQL
+
+
+# Reference SQL (DuckDB): team-season records over finished games.
+TEAM_SEASON_SUMMARY_SQL = f"""
+WITH g AS ({_silver_games_sql()}),
+s AS (
+  SELECT home_team AS team_abbrev, season, home_score AS gf, away_score AS ga, last_period_type FROM g
+  UNION ALL
+  SELECT away_team, season, away_score, home_score, last_period_type FROM g
+),
+c AS (
+  SELECT team_abbrev, season, count(*) AS games_played,
+         count(*) FILTER (WHERE gf > ga) AS wins, count(*) FILTER (WHERE gf < ga) AS losses,
+         count(*) FILTER (WHERE gf < ga AND last_period_type IN ('OT', 'SO')) AS ot_losses,
+         sum(gf) AS goals_for, sum(ga) AS goals_against
+  FROM s GROUP BY team_abbrev, season
+)
+SELECT c.team_abbrev, c.season, t.full_name AS team_name, CAST(games_played AS INTEGER) AS games_played,
+       CAST(wins AS INTEGER) AS wins, CAST(losses AS INTEGER) AS losses, CAST(ot_losses AS INTEGER) AS ot_losses,
+       CAST(2 * wins + ot_losses AS INTEGER) AS points, CAST(goals_for AS INTEGER) AS goals_for,
+       CAST(goals_against AS INTEGER) AS goals_against, CAST(goals_for - goals_against AS INTEGER) AS goal_diff,
+       CAST(round(CAST(goals_for AS DECIMAL(18, 6)) / games_played, 2) AS DECIMAL(4, 2)) AS goals_per_game,
+       CAST(round(CAST(goals_against AS DECIMAL(18, 6)) / games_played, 2) AS DECIMAL(4, 2)) AS goals_against_pg
+FROM c LEFT JOIN team_ref t ON t.team_abbrev = c.team_abbrev
+"""

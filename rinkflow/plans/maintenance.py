@@ -68,3 +68,19 @@ def mark_processed(detail: DataFrame, at: dt.datetime, mark: dt.datetime) -> Dat
     done = F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz")
     return detail.select("game_id", "loaded_at", F.coalesce(done, F.lit(False)).alias("processed_flag"),
                          F.when(done, F.lit(at).cast("timestamp_ntz")).alias("processed_at"))
+
+
+def _land_sql() -> str:
+    from rinkflow.sources.landing import LAND_GAME_DETAILS_SQL
+    return LAND_GAME_DETAILS_SQL
+
+
+# Reference SQL (DuckDB): processed flags at 2026-01-08 12:00 for rows
+# landed up to 2025-06-30.
+MARK_BRONZE_PROCESSED_SQL = f"""
+WITH detail AS ({_land_sql()})
+SELECT game_id, loaded_at, coalesce(loaded_at <= TIMESTAMP '2025-06-30 00:00:00', false) AS processed_flag,
+       CASE WHEN loaded_at <= TIMESTAMP '2025-06-30 00:00:00' THEN TIMESTAMP '2026-01-08 12:00:00' END
+         AS processed_at
+FROM detail
+"""

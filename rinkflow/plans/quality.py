@@ -203,3 +203,33 @@ def normalize_feed_aliases(pages: DataFrame, source: str) -> DataFrame:
     for name, aliases in FEED_ALIASES:
         fields.append(F.coalesce(*[_as_text(J.node("r", f"$.{a}")) for a in aliases]).alias(name))
     return e.select(F.lit(source).alias("source"), "page_id", F.col("pos").cast("int"), *fields)
+
+
+def _land_sql() -> str:
+    from rinkflow.sources.landing import LAND_GAME_DETAILS_SQL
+    return LAND_GAME_DETAILS_SQL
+
+
+# Reference SQL (DuckDB): violations per rule on the landed detail table.
+CHECK_CONSTRAINTS_SQL = f"""
+WITH d AS ({_land_sql()}),
+v AS (
+  SELECT count(*) - count(DISTINCT game_id) - count(*) FILTER (WHERE game_id IS NULL)
+           AS game_id_unique,
+         count(*) FILTER (WHERE game_date IS NULL) AS game_date_not_null,
+         count(*) FILTER (WHERE season IS NULL) AS season_not_null,
+         count(*) FILTER (WHERE game_type IS NULL OR game_type NOT IN (1, 2, 3)) AS game_type_allowed,
+         count(*) FILTER (WHERE game_state NOT IN ('FUT', 'LIVE', 'CRIT', 'OFF', 'FINAL', 'F')) AS game_state_allowed,
+         count(*) FILTER (WHERE home_team IS NULL OR home_team NOT IN (SELECT team_abbrev FROM team_ref))
+           AS home_team_known,
+         count(*) FILTER (WHERE away_team IS NULL OR away_team NOT IN (SELECT team_abbrev FROM team_ref))
+           AS away_team_known,
+         count(*) FILTER (WHERE home_team = away_team) AS teams_differ,
+         count(*) FILTER (WHERE home_score < 0 OR away_score < 0) AS scores_non_negative
+  FROM d
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM v
+UNPIVOT (violations FOR rule IN (game_id_unique, game_date_not_null, season_not_null, game_type_allowed,
+                                 game_state_allowed, home_team_known, away_team_known, teams_differ,
+                                 scores_non_negative))
+"""

@@ -279,3 +279,35 @@ def raw_three_stars(detail: DataFrame, season: int) -> DataFrame:
     return stars.select(
         "game_id", "game_date", "home_team", "away_team", "star_rank", "player_id", "player_name",
         "team_abbrev", "position", "goals", "assists", "points")
+
+
+def _land_sql() -> str:
+    from rinkflow.sources.landing import LAND_GAME_DETAILS_SQL
+    return LAND_GAME_DETAILS_SQL
+
+
+# Reference SQL (DuckDB): finished regular-season games from landed detail.
+SILVER_GAMES_SQL = f"""
+WITH detail AS ({_land_sql()})
+SELECT game_id,
+       TRY_CAST(json_extract_string(landing_json, '$.gameDate') AS DATE) AS game_date,
+       TRY_CAST(regexp_replace(json_extract_string(landing_json, '$.startTimeUTC'), 'Z$', '') AS TIMESTAMP)
+         AS start_time_utc,
+       TRY_CAST(json_extract_string(landing_json, '$.season') AS INTEGER) AS season,
+       TRY_CAST(json_extract_string(landing_json, '$.gameType') AS INTEGER) AS game_type,
+       json_extract_string(landing_json, '$.homeTeam.abbrev') AS home_team,
+       json_extract_string(landing_json, '$.awayTeam.abbrev') AS away_team,
+       TRY_CAST(json_extract_string(landing_json, '$.homeTeam.score') AS INTEGER) AS home_score,
+       TRY_CAST(json_extract_string(landing_json, '$.awayTeam.score') AS INTEGER) AS away_score,
+       TRY_CAST(json_extract_string(landing_json, '$.homeTeam.sog') AS INTEGER) AS home_sog,
+       TRY_CAST(json_extract_string(landing_json, '$.awayTeam.sog') AS INTEGER) AS away_sog,
+       json_extract_string(landing_json, '$.periodDescriptor.periodType') AS last_period_type,
+       json_extract_string(landing_json, '$.venue.default') AS venue,
+       json_extract_string(landing_json, '$.venueLocation.default') AS venue_location,
+       json_extract_string(landing_json, '$.gameState') AS game_state
+FROM detail
+WHERE TRY_CAST(json_extract_string(landing_json, '$.gameType') AS INTEGER) = 2
+  AND json_extract_string(landing_json, '$.gameState') IN ('OFF', 'FINAL')
+  AND json_extract_string(landing_json, '$.homeTeam.abbrev') IS NOT NULL
+  AND json_extract_string(landing_json, '$.awayTeam.abbrev') IS NOT NULL
+"""

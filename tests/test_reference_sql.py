@@ -7,10 +7,11 @@ import duckdb
 import pytest
 
 from rinkflow import queries as Q
-from rinkflow.plans import feeds, logs
+from rinkflow.plans import feeds, gold, logs, maintenance, quality, silver
 from rinkflow.sources import landing
 
-TABLES = ["landing_docs", "boxscore_docs", "scoreboard_pages", "media_pages", "global_feed_pages", "load_log"]
+TABLES = ["landing_docs", "boxscore_docs", "scoreboard_pages", "media_pages", "global_feed_pages", "load_log",
+          "team_ref"]
 
 CASES = {
     "land_game_details": (Q.land_game_details, landing.LAND_GAME_DETAILS_SQL, False),
@@ -22,6 +23,13 @@ CASES = {
     "plan_backfill": (Q.plan_backfill, feeds.PLAN_BACKFILL_SQL, False),
     "load_status": (Q.load_status, logs.LOAD_STATUS_SQL, True),
     "ingestion_summary": (Q.ingestion_summary, logs.INGESTION_SUMMARY_SQL, False),
+    "silver_games": (Q.silver_games, silver.SILVER_GAMES_SQL, False),
+    "team_season_summary": (Q.team_season_summary, gold.TEAM_SEASON_SUMMARY_SQL, False),
+    "mark_bronze_processed": (Q.mark_bronze_processed, maintenance.MARK_BRONZE_PROCESSED_SQL, False),
+    "check_constraints": (Q.check_constraints, quality.CHECK_CONSTRAINTS_SQL, False),
+    "silver_global_games": (Q.silver_global_games, feeds.SILVER_GLOBAL_GAMES_SQL, False),
+    "stage_codes": (Q.stage_codes, feeds.STAGE_CODES_SQL, False),
+    "docs_for_season": (Q.docs_for_season, feeds.DOCS_FOR_SEASON_SQL, False),
 }
 
 
