@@ -12,6 +12,12 @@ state of every silver and gold table:
 * gold groups touched by the batch (games, team-seasons, player-seasons) are
   recomputed in full from silver and replace their old rows.
 
+``apply_media_batch`` and ``apply_global_batch`` do the same for the two
+feed tables: media events upsert (the game link, attendance and headlines
+update), and a global-feed event's latest copy replaces the stored one.
+``refresh_run`` takes each source past its own arrival mark, so the three
+sources advance independently.
+
 Each table's next state is written as a new version; watermarks are stored
 only after every table of the run is written, so a failed run is replayed
 from the same mark.
@@ -26,12 +32,17 @@ from pyspark.sql import functions as F
 
 from rinkflow.operators.relational import append_new_groups, upsert, without_keys
 from rinkflow.operators.state import VersionedTable, Watermarks
-from rinkflow.plans import gold, silver
+from rinkflow.plans import feeds, gold, silver
 from rinkflow.plans.logs import since_watermark
 
 SKATER_UPDATES = ["goals", "assists", "points", "plus_minus", "toi"]
 GOALIE_UPDATES = ["saves", "goals_against", "toi"]
 PLAYER_COLUMNS = ["first_name", "last_name", "full_name", "position", "sweater_no"]
+MEDIA_UPDATES = ["game_id", "attendance", "headline", "short_headline"]
+DETAIL_TABLES = ("silver_games", "silver_players", "silver_goals", "silver_penalties", "silver_three_stars",
+                 "silver_skater_stats", "silver_goalie_stats", "gold_games", "gold_team_seasons",
+                 "gold_player_seasons")
+FEED_TABLES = ("silver_media_meta", "silver_global_games")
 
 
 class Warehouse:
@@ -105,10 +116,33 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
          GOALIE_UPDATES)
 
     refresh_gold_groups(wh, parsed.select("game_id"), teams, version)
-    return {name: wh.table(name).read().count() for name in
-            ("silver_games", "silver_players", "silver_goals", "silver_penalties", "silver_three_stars",
-             "silver_skater_stats", "silver_goalie_stats", "gold_games", "gold_team_seasons",
-             "gold_player_seasons")}
+    return {name: wh.table(name).read().count() for name in DETAIL_TABLES}
+
+
+def apply_media_batch(wh: Warehouse, landed_media: DataFrame, version: int) -> None:
+    """Upsert the media events of newly landed media pages. Events link to
+    the silver games stored so far; a stored event keeps its first copy
+    except for the link, attendance and headlines, which the new copy
+    overwrites."""
+    games = wh.table("silver_games").read()
+    if games is None:
+        new = (feeds.media_events(landed_media).withColumn("game_id", F.lit(None).cast("bigint"))
+               .select(*feeds.MEDIA_META_COLUMNS))
+    else:
+        new = feeds.silver_media_meta(landed_media, games)
+    cur = wh.table("silver_media_meta").read()
+    wh.write("silver_media_meta", new if cur is None else upsert(cur, new, "media_game_id", MEDIA_UPDATES),
+             version)
+
+
+def apply_global_batch(wh: Warehouse, pages: DataFrame, version: int) -> None:
+    """Merge newly fetched global-feed pages: per event the latest copy in the
+    batch replaces the stored row. Batches arrive in fetch order, so the
+    result equals a full load of every page seen so far."""
+    new = feeds.silver_global_games(pages)
+    cur = wh.table("silver_global_games").read()
+    wh.write("silver_global_games", new if cur is None else without_keys(cur, new, "event_id").unionByName(new),
+             version)
 
 
 def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFrame, version: int) -> None:
@@ -145,19 +179,39 @@ def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFram
              version)
 
 
-def refresh_run(wh: Warehouse, detail: DataFrame, teams: DataFrame, upto: dt.datetime | None,
+def refresh_run(wh: Warehouse, sources: dict[str, DataFrame], teams: DataFrame, upto: dt.datetime | None,
                 at: dt.datetime) -> dict[str, int]:
-    """One incremental run: take landed detail past the stored mark (and up
-    to ``upto``), apply it, then advance the mark. Returns counts, with
-    ``batch_rows`` for the detail rows taken."""
-    mark = wh.marks.read().get("detail")
-    batch = since_watermark(detail, mark, upto=upto).checkpoint()
-    n = batch.count()
-    if n == 0:
-        return {"batch_rows": 0}
-    runs = wh.marks.runs().get("detail", 0)
-    counts = apply_detail_batch(wh, batch, teams, runs + 1, at)
-    new_mark = batch.agg(F.max("loaded_at")).first()[0]
-    wh.marks.store({"detail": new_mark}, at)
-    counts["batch_rows"] = n
+    """One incremental run over up to three sources, each a frame with a
+    ``loaded_at`` arrival column: ``detail`` (landed detail rows), ``media``
+    (landed media pages) and ``global`` (raw global-feed pages). Every source
+    is cut past its stored mark (and up to ``upto``) and applied in that
+    order, so media events link to games of the same run; the marks of
+    sources with new rows advance only after all tables are written.
+    Returns row counts per table and ``{source}_batch_rows``."""
+    marks = wh.marks.read()
+    runs = wh.marks.runs()
+    counts: dict[str, int] = {}
+    new_marks: dict[str, dt.datetime] = {}
+    for name in ("detail", "media", "global"):
+        if name not in sources:
+            continue
+        batch = since_watermark(sources[name], marks.get(name), upto=upto).checkpoint()
+        n = batch.count()
+        counts[f"{name}_batch_rows"] = n
+        if n == 0:
+            continue
+        version = runs.get(name, 0) + 1
+        if name == "detail":
+            counts.update(apply_detail_batch(wh, batch, teams, version, at))
+        elif name == "media":
+            apply_media_batch(wh, batch, version)
+        else:
+            apply_global_batch(wh, batch, version)
+        new_marks[name] = batch.agg(F.max("loaded_at")).first()[0]
+    for name in FEED_TABLES:
+        t = wh.table(name).read()
+        if t is not None:
+            counts[name] = t.count()
+    if new_marks:
+        wh.marks.store(new_marks, at)
     return counts

@@ -464,15 +464,23 @@ def approx_search_games(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_SPLIT = dt.datetime(2025, 1, 1)
 
 
+def _refresh_sources(h: Hockey) -> dict[str, DataFrame]:
+    """Arrivals for incremental runs: landed detail, landed media pages and
+    the raw global-feed pages (arrival = fetch time)."""
+    return {"detail": h.detail.checkpoint(), "media": h.media,
+            "global": h.raw("global_feed_pages").withColumn("loaded_at", F.col("fetched_at"))}
+
+
 def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Two incremental runs over the landed detail (arrivals before a split
-    date, then the rest) into a fresh warehouse; counts after each run."""
+    """Two incremental runs over the landed detail, media pages and global
+    feed (arrivals before a split date, then the rest) into a fresh
+    warehouse; per run, rows taken per source and rows per table after it."""
     h = _h(spark, root)
     wh = incremental.Warehouse(spark, run_dir(spark, "warehouse"))
-    detail = h.detail.checkpoint()
+    sources = _refresh_sources(h)
     rows = []
     for run, upto in ((1, REFRESH_SPLIT), (2, None)):
-        counts = incremental.refresh_run(wh, detail, h.teams, upto, upto or dt.datetime(2026, 1, 8))
+        counts = incremental.refresh_run(wh, sources, h.teams, upto, upto or dt.datetime(2026, 1, 8))
         rows += [(run, t, int(n)) for t, n in counts.items()]
     return spark.createDataFrame(rows, "run int, table_name string, rows bigint")
 
@@ -481,9 +489,9 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold tables after the two incremental runs of refresh_silver."""
     h = _h(spark, root)
     wh = incremental.Warehouse(spark, run_dir(spark, "warehouse"))
-    detail = h.detail.checkpoint()
+    sources = {"detail": h.detail.checkpoint()}
     for upto in (REFRESH_SPLIT, None):
-        incremental.refresh_run(wh, detail, h.teams, upto, upto or dt.datetime(2026, 1, 8))
+        incremental.refresh_run(wh, sources, h.teams, upto, upto or dt.datetime(2026, 1, 8))
     return wh.table("gold_team_seasons").read()
 
 
