@@ -18,18 +18,30 @@ from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
-    """A table whose states are stored as ``{path}/version=N``."""
+    """A table whose states are stored as ``{path}/version=N``.
+
+    The current version is looked up once and then tracked through this
+    object's own writes, so a run that reads and writes a table many times
+    lists its folder once. That assumes one writer per table at a time,
+    which the incremental runs and streams guarantee (a run's marks are
+    stored only after its writes, and a stream has one active query)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._checked = False
+        self._known: int | None = None
 
     def current_version(self) -> int | None:
+        if self._checked:
+            return self._known
         try:
             row = self.spark.read.parquet(self.path).agg(F.max("version")).first()
         except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+            row = None
+        self._known = None if row is None or row[0] is None else int(row[0])
+        self._checked = True
+        return self._known
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
@@ -47,6 +59,8 @@ class VersionedTable:
         """Write ``df`` as exactly ``version`` (replacing a partial or earlier
         attempt of the same version, so a replayed micro-batch is idempotent)."""
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        if self._checked:
+            self._known = max(self._known or 0, version)
 
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number. The frame
@@ -54,6 +68,7 @@ class VersionedTable:
         writing a new folder keeps that safe."""
         v = (self.current_version() or 0) + 1
         df.write.mode("errorifexists").parquet(f"{self.path}/version={v}")
+        self._known, self._checked = v, True
         return v
 
 

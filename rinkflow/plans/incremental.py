@@ -52,9 +52,12 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.marks = Watermarks(spark, f"{self.path}/_watermarks")
+        self._tables: dict[str, VersionedTable] = {}
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}")
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.path}/{name}")
+        return self._tables[name]
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
         """Current state of a table, or an empty frame shaped like ``like``."""
