@@ -15,6 +15,9 @@ state of every silver and gold table:
 ``apply_media_batch`` and ``apply_global_batch`` do the same for the two
 feed tables: media events upsert (the game link, attendance and headlines
 update), and a global-feed event's latest copy replaces the stored one.
+``relink_media_events`` re-links stored events when games they could match
+land later. Media versions are numbered by the table itself, since one run
+may write it twice.
 ``refresh_run`` takes each source past its own arrival mark, so the three
 sources advance independently.
 
@@ -122,20 +125,42 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
     return {name: wh.table(name).read().count() for name in DETAIL_TABLES}
 
 
-def apply_media_batch(wh: Warehouse, landed_media: DataFrame, version: int) -> None:
-    """Upsert the media events of newly landed media pages. Events link to
-    the silver games stored so far; a stored event keeps its first copy
-    except for the link, attendance and headlines, which the new copy
-    overwrites."""
+def apply_media_batch(wh: Warehouse, landed_media: DataFrame) -> None:
+    """Upsert the media events of newly landed media pages. A stored event
+    keeps its first copy except for attendance and headlines, which the new
+    copy overwrites; every arriving event is then linked again from its
+    stored date and home team against the silver games stored so far."""
+    new = (feeds.media_events(landed_media).withColumn("game_id", F.lit(None).cast("bigint"))
+           .select(*feeds.MEDIA_META_COLUMNS))
+    cur = wh.table("silver_media_meta").read()
+    merged = new if cur is None else upsert(cur, new, "media_game_id",
+                                            [c for c in MEDIA_UPDATES if c != "game_id"])
     games = wh.table("silver_games").read()
-    if games is None:
-        new = (feeds.media_events(landed_media).withColumn("game_id", F.lit(None).cast("bigint"))
-               .select(*feeds.MEDIA_META_COLUMNS))
-    else:
-        new = feeds.silver_media_meta(landed_media, games)
+    if games is not None:
+        seen = merged.join(new.select("media_game_id"), "media_game_id", "left_semi")
+        links = feeds.link_media_events(seen, games).select(
+            "media_game_id", F.col("game_id").alias("_link"), F.lit(True).alias("_seen"))
+        merged = (merged.join(links, "media_game_id", "left")
+                        .withColumn("game_id", F.when(F.col("_seen"), F.col("_link")).otherwise(F.col("game_id")))
+                        .select(*feeds.MEDIA_META_COLUMNS))
+    wh.table("silver_media_meta").write(merged)
+
+
+def relink_media_events(wh: Warehouse, landed: DataFrame) -> None:
+    """Re-link stored media events whose date and home team match a newly
+    landed game. Links are computed against all silver games, and games are
+    only ever added, so an event whose (date, team) saw no new game keeps a
+    link that already equals a full load's."""
     cur = wh.table("silver_media_meta").read()
-    wh.write("silver_media_meta", new if cur is None else upsert(cur, new, "media_game_id", MEDIA_UPDATES),
-             version)
+    games = wh.table("silver_games").read()
+    if cur is None or games is None:
+        return
+    keys = landed.select("game_date", F.explode(F.array("home_team", "away_team")).alias("home_team_abbrev"))
+    touched = cur.join(keys.distinct(), ["game_date", "home_team_abbrev"], "left_semi")
+    links = feeds.link_media_events(touched, games).select("media_game_id", F.col("game_id").alias("_link"))
+    nxt = (cur.join(links, "media_game_id", "left")
+              .withColumn("game_id", F.coalesce(F.col("_link"), F.col("game_id"))).select(*cur.columns))
+    wh.table("silver_media_meta").write(nxt)
 
 
 def apply_global_batch(wh: Warehouse, pages: DataFrame, version: int) -> None:
@@ -206,8 +231,9 @@ def refresh_run(wh: Warehouse, sources: dict[str, DataFrame], teams: DataFrame,
         version = runs.get(name, 0) + 1
         if name == "detail":
             counts.update(apply_detail_batch(wh, batch, teams, version, at))
+            relink_media_events(wh, batch)
         elif name == "media":
-            apply_media_batch(wh, batch, version)
+            apply_media_batch(wh, batch)
         else:
             apply_global_batch(wh, batch, version)
         new_marks[name] = batch.agg(F.max("loaded_at")).first()[0]

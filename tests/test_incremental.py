@@ -41,7 +41,8 @@ def test_feed_tables_two_runs_equal_full_load(spark, root):
     assert _rows(wh.table("silver_global_games").read(), cols) == _rows(full_global, cols)
 
     full_media = feeds.silver_media_meta(h.media, h.games)
-    assert _rows(wh.table("silver_media_meta").read(), MEDIA_KEPT) == _rows(full_media, MEDIA_KEPT)
+    media_cols = MEDIA_KEPT + (["game_id"] if with_detail else [])   # links equal a full load's
+    assert _rows(wh.table("silver_media_meta").read(), media_cols) == _rows(full_media, media_cols)
 
     # a third run finds nothing past the marks and leaves every table as it was
     before = {t: wh.table(t).current_version() for t in incremental.FEED_TABLES}
