@@ -49,6 +49,21 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/version={v}")
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The latest state older than ``version``: what a run writing
+        ``version`` starts from, also when it is replayed after a failure
+        that left ``version`` partly written (it never reads the folder it
+        overwrites)."""
+        v = self.current_version()
+        if v is not None and v >= version:
+            try:
+                row = (self.spark.read.parquet(self.path).filter(F.col("version") < version)
+                       .agg(F.max("version")).first())
+            except AnalysisException:
+                row = None
+            v = None if row is None or row[0] is None else int(row[0])
+        return None if v is None else self.spark.read.parquet(f"{self.path}/version={v}")
+
     def read_version(self, version: int) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/version={version}")

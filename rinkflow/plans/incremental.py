@@ -62,9 +62,10 @@ class Warehouse:
             self._tables[name] = VersionedTable(self.spark, f"{self.path}/{name}")
         return self._tables[name]
 
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """Current state of a table, or an empty frame shaped like ``like``."""
-        df = self.table(name).read()
+    def read(self, name: str, like: DataFrame, before: int) -> DataFrame:
+        """State of a table older than version ``before`` (the one a run is
+        about to write), or an empty frame shaped like ``like``."""
+        df = self.table(name).read_before(before)
         return df if df is not None else like.limit(0)
 
     def write(self, name: str, df: DataFrame, version: int) -> None:
@@ -88,7 +89,7 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
 
     # games: upsert
     new_games = _stamp(silver.silver_games(parsed), at)
-    games_cur = wh.read("silver_games", new_games)
+    games_cur = wh.read("silver_games", new_games, version)
     games = upsert(games_cur, new_games, "game_id", silver.GAME_UPDATE_COLUMNS, at=F.lit(at).cast("timestamp_ntz"))
     wh.write("silver_games", games, version)
     games = wh.table("silver_games").read()
@@ -96,14 +97,14 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
 
     # players: column-wise maximum over stored and new rows
     new_players = silver.silver_players(parsed)
-    players_cur = wh.read("silver_players", new_players)
+    players_cur = wh.read("silver_players", new_players, version)
     players = players_cur.unionByName(new_players).groupBy("player_id").agg(
         *[F.max(c).alias(c) for c in PLAYER_COLUMNS])
     wh.write("silver_players", players, version)
 
     # children of known games
     def step(name: str, new: DataFrame, how: str, keys=None, updates=None) -> None:
-        cur = wh.read(name, new)
+        cur = wh.read(name, new, version)
         if how == "insert":
             nxt = _insert_new(cur, new, keys)
         elif how == "groups":
@@ -168,7 +169,7 @@ def apply_global_batch(wh: Warehouse, pages: DataFrame, version: int) -> None:
     batch replaces the stored row. Batches arrive in fetch order, so the
     result equals a full load of every page seen so far."""
     new = feeds.silver_global_games(pages)
-    cur = wh.table("silver_global_games").read()
+    cur = wh.table("silver_global_games").read_before(version)
     wh.write("silver_global_games", new if cur is None else without_keys(cur, new, "event_id").unionByName(new),
              version)
 
@@ -185,7 +186,7 @@ def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFram
 
     touched = games.join(changed_games.distinct(), "game_id", "left_semi")
     g_new = gold.gold_games(touched, teams, penalties, stars)
-    g_cur = wh.read("gold_games", g_new)
+    g_cur = wh.read("gold_games", g_new, version)
     wh.write("gold_games", without_keys(g_cur, touched, "game_id").unionByName(g_new), version)
 
     team_keys = gold.team_games(touched).select("team_abbrev", "season").distinct()
@@ -193,7 +194,7 @@ def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFram
         .select("game_id").distinct()
     t_new = gold.team_season_summary(games.join(team_games, "game_id", "left_semi"), teams) \
         .join(team_keys, ["team_abbrev", "season"], "left_semi")
-    t_cur = wh.read("gold_team_seasons", t_new)
+    t_cur = wh.read("gold_team_seasons", t_new, version)
     wh.write("gold_team_seasons", without_keys(t_cur, team_keys, ["team_abbrev", "season"]).unionByName(t_new),
              version)
 
@@ -202,7 +203,7 @@ def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFram
     lines = skaters.join(games.select("game_id", "season"), "game_id") \
         .join(p_keys, ["player_id", "season"], "left_semi").drop("season")
     p_new = gold.player_season_stats(lines, games, players)
-    p_cur = wh.read("gold_player_seasons", p_new)
+    p_cur = wh.read("gold_player_seasons", p_new, version)
     wh.write("gold_player_seasons", without_keys(p_cur, p_keys, ["player_id", "season"]).unionByName(p_new),
              version)
 

@@ -69,3 +69,21 @@ def test_media_rows_update_link_and_headlines_only(spark, sf001):
     orig = stored.collect()[0]
     assert row["venue_name"] == orig["venue_name"]
     assert row["attendance"] == 12345 and row["headline"] == "changed headline"
+
+
+def test_replayed_run_rewrites_its_own_version(spark):
+    """A run that failed before storing its marks is replayed with the same
+    batch and version: it starts from the state before that version, not
+    from its own partial output, and gives the same tables."""
+    import os
+    h = Hockey(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), checkpoint=True)
+    wh = incremental.Warehouse(spark, run_dir(spark, "test-replay"))
+    batch = h.detail.checkpoint()
+    at = dt.datetime(2026, 1, 8)
+    first = incremental.apply_detail_batch(wh, batch, h.teams, 1, at)
+    cols = ["team_abbrev", "season", "games_played", "wins", "points", "goals_for", "goals_against"]
+    before = _rows(wh.table("gold_team_seasons").read(), cols)
+    assert incremental.apply_detail_batch(wh, batch, h.teams, 1, at) == first
+    restarted = incremental.Warehouse(spark, wh.path)   # a new driver replays the same run
+    assert incremental.apply_detail_batch(restarted, batch, h.teams, 1, at) == first
+    assert _rows(restarted.table("gold_team_seasons").read(), cols) == before
