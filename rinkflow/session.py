@@ -37,21 +37,19 @@ def build_session(master: str | None = None, app_name: str = "rinkflow",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset and the session
-    runs in local mode (one machine, as in tests) is a private temporary
-    folder chosen and registered.
+    Read from ``spark.checkpoint.dir`` or, where that is unset, from the
+    folder the session's context already checkpoints to. Only when neither
+    is set and the session runs in local mode (one machine, as in tests) is a
+    private temporary folder chosen.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="rinkflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

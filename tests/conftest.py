@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ def spark():
 
     spark = build_session("local[4]", "rinkflow-tests", shuffle_partitions=4)
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rinkflow-tests-"))
     yield spark
 
 
