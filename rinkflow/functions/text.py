@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,9 @@ def clock_minutes(mmss: Column) -> Column:
 def long_date(d: Column) -> Column:
     """Date in words, e.g. March 05, 2025."""
     return F.date_format(d, "MMMM dd, yyyy")
+
+
+def utc_time(at: dt.datetime | None) -> Column:
+    """A time without zone as a literal. It is passed as text, because a
+    datetime would be read in the time zone of the machine that builds the query."""
+    return F.lit(None if at is None else at.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -2,9 +2,8 @@
 
 Parquet folders cannot be updated in place, so every change writes the next
 full state of a table as a new ``version=N`` folder under the table's path
-and readers take the highest version. Spark's commit protocol makes a
-version visible only when its write job commits, so a failed run leaves the
-previous state current. Watermarks are a small table of the same kind and
+and readers take the highest finished version. A version is noted as finished
+after its write, so a failed run leaves the previous state current. Watermarks are a small table of the same kind and
 are written last, after every table of a run has been written.
 """
 
@@ -17,6 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where there is no such path. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class VersionedTable:
     """A table whose states are stored as ``{path}/version=N``.
 
@@ -32,22 +41,25 @@ class VersionedTable:
         self._checked = False
         self._known: int | None = None
 
+    def _versions(self) -> list[int]:
+        """Finished versions. Each is noted beside the table after its write, so a
+        state without rows counts and a partly written one does not."""
+        noted = read_if_present(self.spark, f"{self.path}.versions")
+        return [] if noted is None else sorted(r[0] for r in noted.distinct().collect())
+
+    def _note(self, version: int) -> None:
+        self.spark.range(version, version + 1, 1, 1).write.mode("append").parquet(f"{self.path}.versions")
+        self._known = max(version, self.current_version() or 0)
+
     def current_version(self) -> int | None:
-        if self._checked:
-            return self._known
-        try:
-            row = self.spark.read.parquet(self.path).agg(F.max("version")).first()
-        except AnalysisException:
-            row = None
-        self._known = None if row is None or row[0] is None else int(row[0])
-        self._checked = True
+        if not self._checked:
+            self._known = max(self._versions(), default=None)
+            self._checked = True
         return self._known
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={v}")
+        return None if v is None else self.spark.read.parquet(f"{self.path}/version={v}")
 
     def read_before(self, version: int) -> DataFrame | None:
         """The latest state older than ``version``: what a run writing
@@ -56,34 +68,24 @@ class VersionedTable:
         overwrites)."""
         v = self.current_version()
         if v is not None and v >= version:
-            try:
-                row = (self.spark.read.parquet(self.path).filter(F.col("version") < version)
-                       .agg(F.max("version")).first())
-            except AnalysisException:
-                row = None
-            v = None if row is None or row[0] is None else int(row[0])
+            v = max((n for n in self._versions() if n < version), default=None)
         return None if v is None else self.spark.read.parquet(f"{self.path}/version={v}")
 
     def read_version(self, version: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/version={version}")
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(f"{self.path}/version={version}") if version in self._versions() else None
 
     def write_version(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as exactly ``version`` (replacing a partial or earlier
         attempt of the same version, so a replayed micro-batch is idempotent)."""
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        if self._checked:
-            self._known = max(self._known or 0, version)
+        self._note(version)
 
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number. The frame
         must not read the current version lazily while it is being written;
         writing a new folder keeps that safe."""
         v = (self.current_version() or 0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={v}")
-        self._known, self._checked = v, True
+        self.write_version(df, v)
         return v
 
 

@@ -265,7 +265,7 @@ STAGE_LABELS = {1: "SCHEDULED", 2: "LIVE", 3: "FINISHED", 6: "EXTRA_TIME", 14: "
 def stage_codes(pages: DataFrame) -> DataFrame:
     """Distinct integer stage ids of global-feed elements with their labels."""
     e = global_elements(pages).select(J.get_str("e", "$.eventStageId").alias("raw"))
-    ids = e.select(F.when(F.col("raw").rlike(r"^\s*-?\d+\s*$"), F.trim("raw").cast("int")).alias("stage_id"))
+    ids = e.select(F.when(F.col("raw").rlike(r"^\s*-?\d+\s*$"), F.trim("raw").try_cast("int")).alias("stage_id"))
     counts = ids.filter(F.col("stage_id").isNotNull()).groupBy("stage_id").agg(F.count(F.lit(1)).alias("n_elements"))
     labels = F.create_map(*[x for k, v in STAGE_LABELS.items() for x in (F.lit(k), F.lit(v))])
     return counts.select("stage_id", F.coalesce(F.try_element_at(labels, F.col("stage_id")), F.lit("UNKNOWN"))

@@ -33,6 +33,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkflow.functions.text import utc_time
 from rinkflow.operators.relational import append_new_groups, upsert, without_keys
 from rinkflow.operators.state import VersionedTable, Watermarks
 from rinkflow.plans import feeds, gold, silver
@@ -73,7 +74,7 @@ class Warehouse:
 
 
 def _stamp(df: DataFrame, at: dt.datetime) -> DataFrame:
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = utc_time(at)
     return df.withColumns({"loaded_at": ts, "updated_at": ts})
 
 
@@ -90,7 +91,7 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
     # games: upsert
     new_games = _stamp(silver.silver_games(parsed), at)
     games_cur = wh.read("silver_games", new_games, version)
-    games = upsert(games_cur, new_games, "game_id", silver.GAME_UPDATE_COLUMNS, at=F.lit(at).cast("timestamp_ntz"))
+    games = upsert(games_cur, new_games, "game_id", silver.GAME_UPDATE_COLUMNS, at=utc_time(at))
     wh.write("silver_games", games, version)
     games = wh.table("silver_games").read()
     ids = games.select("game_id")
@@ -174,6 +175,13 @@ def apply_global_batch(wh: Warehouse, pages: DataFrame, version: int) -> None:
              version)
 
 
+def renamed_seasons(stored: DataFrame, players: DataFrame) -> DataFrame:
+    """(player_id, season) of stored player-seasons whose name or position has changed since."""
+    now = players.select("player_id", F.col("full_name").alias("new_name"), F.col("position").alias("new_position"))
+    return stored.join(now, "player_id").where(
+        "not (full_name <=> new_name and position_code <=> new_position)").select("player_id", "season")
+
+
 def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFrame, version: int) -> None:
     """Recompute every gold group touched by ``changed_games`` in full from
     silver and replace its rows (never add a batch's partial sums to old
@@ -200,6 +208,9 @@ def refresh_gold_groups(wh: Warehouse, changed_games: DataFrame, teams: DataFram
 
     p_keys = (skaters.join(touched.select("game_id", "season"), "game_id")
               .select("player_id", "season").distinct())
+    stored = wh.table("gold_player_seasons").read_before(version)
+    if stored is not None:   # names and positions cover all games, so a change reaches every season
+        p_keys = p_keys.union(renamed_seasons(stored, players)).distinct()
     lines = skaters.join(games.select("game_id", "season"), "game_id") \
         .join(p_keys, ["player_id", "season"], "left_semi").drop("season")
     p_new = gold.player_season_stats(lines, games, players)

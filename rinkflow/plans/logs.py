@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.functions import json as J
+from rinkflow.functions.text import utc_time
 
 MESSAGE_LIMIT = 4000
 
 
 def load_status(log: DataFrame, as_of: dt.datetime, minutes: int) -> DataFrame:
     """Log entries of the last ``minutes`` up to ``as_of``, newest first."""
-    start = F.lit(as_of) - F.make_dt_interval(mins=F.lit(minutes))
-    recent = log.filter((F.col("logged_at") > start.cast("timestamp_ntz"))
-                        & (F.col("logged_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    start = utc_time(as_of) - F.make_dt_interval(mins=F.lit(minutes))
+    recent = log.filter((F.col("logged_at") > start)
+                        & (F.col("logged_at") <= utc_time(as_of)))
     return (recent.select("log_id", "source", "unit_key", "status", "records_inserted", "logged_at",
                           F.substring("message", 1, MESSAGE_LIMIT).alias("message"))
                   .orderBy(F.col("logged_at").desc(), F.col("log_id").desc()))
@@ -67,8 +68,8 @@ def since_watermark(df: DataFrame, mark: dt.datetime | None, col: str = "loaded_
     """Rows that arrived strictly after ``mark`` (all rows when it is None),
     and at or before ``upto`` when given, so every step of one run sees the
     same batch even while new rows keep landing."""
-    out = df if mark is None else df.filter(F.col(col) > F.lit(mark).cast("timestamp_ntz"))
-    return out if upto is None else out.filter(F.col(col) <= F.lit(upto).cast("timestamp_ntz"))
+    out = df if mark is None else df.filter(F.col(col) > utc_time(mark))
+    return out if upto is None else out.filter(F.col(col) <= utc_time(upto))
 
 
 def advance_watermarks(batches: dict[str, DataFrame], marks: dict[str, dt.datetime | None],
@@ -80,7 +81,7 @@ def advance_watermarks(batches: dict[str, DataFrame], marks: dict[str, dt.dateti
     out = None
     for source, df in batches.items():
         mark = marks.get(source)
-        prev = F.lit(mark).cast("timestamp_ntz")
+        prev = utc_time(mark)
         r = since_watermark(df, mark, col).agg(
             F.count(F.lit(1)).cast("bigint").alias("batch_rows"), F.max(col).alias("_max")).select(
             F.lit(source).alias("source"), prev.alias("previous_mark"), "batch_rows",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkflow.functions.text import utc_time
 from rinkflow.operators.relational import without_keys
 from rinkflow.plans import silver
 from rinkflow.sources.landing import detail_rejection
@@ -65,9 +66,9 @@ def cascade_report(before: dict[str, DataFrame], keys: DataFrame, key: str = "ga
 def mark_processed(detail: DataFrame, at: dt.datetime, mark: dt.datetime) -> DataFrame:
     """Flag landed rows consumed up to ``mark`` as processed at ``at``.
     Idempotent: applying it again with the same arguments changes nothing."""
-    done = F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz")
+    done = F.col("loaded_at") <= utc_time(mark)
     return detail.select("game_id", "loaded_at", F.coalesce(done, F.lit(False)).alias("processed_flag"),
-                         F.when(done, F.lit(at).cast("timestamp_ntz")).alias("processed_at"))
+                         F.when(done, utc_time(at)).alias("processed_at"))
 
 
 def _land_sql() -> str:

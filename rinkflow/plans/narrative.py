@@ -227,3 +227,20 @@ def team_narratives(seasons: DataFrame) -> DataFrame:
         _when(gd < -40, _s("It struggles with a goal difference of ", gd, ".")),
     )
     return seasons.select("team_abbrev", "season", text.alias("narrative_text"))
+
+
+def goalie_narratives(seasons: DataFrame, players: DataFrame) -> DataFrame:
+    """Prose per goalie-season: name, season, games, starts, save percentage and topical words."""
+    pct, games = F.col("save_pct"), F.col("games")
+    name = F.coalesce("full_name", _s("Player ", F.col("player_id")))
+    text = _join(
+        _s(name, ", goaltender, played ", games, " games in ", season_label(F.col("season")), " with ", F.col("starts"), " starts."),
+        _when(pct.isNotNull(), _s("Save percentage ", F.format_string("%.3f", pct), ".")),
+        _when(pct >= 0.92, "An elite season in goal."),
+        _when((pct >= 0.9) & (pct < 0.92), "A strong season in goal."),
+        _when(pct < 0.88, "The goalie struggled to stop shots."),
+        F.when(F.col("starts") * 2 > games, "The usual starter.").otherwise("Mostly the backup."),
+        _when(games >= 70, "A durable workload."),
+        _when(games.between(1, 20), "A limited workload."))
+    named = seasons.join(players.select("player_id", "full_name"), "player_id", "left")
+    return named.select("player_id", "season", text.alias("narrative_text"))

@@ -102,14 +102,17 @@ def enrichment_coverage(tables: dict[str, DataFrame], text_col: str = "narrative
 # ---- JSON profiling ------------------------------------------------------------
 
 def json_type(kind: Column) -> Column:
-    """JSON type name from a Variant type description."""
+    """JSON type name from a Variant type description.
+
+    Whole numbers of up to 18 digits are BIGINT there, so a shorter decimal
+    without places was written with a fraction, like 0.0."""
     return (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
             .when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\((19|[2-3]\d),0\)$"), "integer")
             .otherwise("double"))
 
 
-def json_path_inventory(docs: DataFrame, max_levels: int = 64) -> DataFrame:
+def json_path_inventory(docs: DataFrame) -> DataFrame:
     """Every path with its JSON type, values seen and documents holding it.
 
     Documents are walked level by level: each level's objects and arrays are
@@ -120,7 +123,7 @@ def json_path_inventory(docs: DataFrame, max_levels: int = 64) -> DataFrame:
     level = docs.select("source", "doc_id", F.lit("$").alias("path"), J.parse("payload").alias("v")).filter(
         F.col("v").isNotNull())
     seen = []
-    for _ in range(max_levels):
+    while True:
         typed = level.withColumn("kind", F.schema_of_variant("v")).withColumn("json_type", json_type(F.col("kind")))
         typed = typed.checkpoint()
         seen.append(typed.select("source", "doc_id", "path", "json_type"))

@@ -196,8 +196,8 @@ def find_similar_players(asks: DataFrame, players_corpus: DataFrame) -> DataFram
     def cell(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or cpdf.empty:
             return empty_frame(schema)
-        cm, cok = unit_rows(cpdf["vector"])
         qm, qok = unit_rows(qpdf["vector"])
+        cm, cok = unit_rows(cpdf["vector"], qm.shape[1])
         if cm.shape[1] != qm.shape[1]:
             return empty_frame(schema)
         dist = 1.0 - qm @ cm.T

@@ -154,6 +154,25 @@ def silver_goals(detail: DataFrame, games: DataFrame | None) -> DataFrame:
     return pick_per_key(rows, ["game_id", "event_id"], ["ppos", "gpos"]).drop("ppos", "gpos")
 
 
+def raw_goals(detail: DataFrame) -> DataFrame:
+    """Every goal of every landed summary with its game, repeated goals and
+    those without an event id included. A period without goals gives one row."""
+    periods = detail.select("game_id", "game_date", "home_team", "away_team",
+                            F.explode(J.get_array("landing", "$.summary.scoring")).alias("per"))
+    goals = periods.select("game_id", "game_date", "home_team", "away_team",
+                           J.get_int("per", "$.periodDescriptor.number").alias("period_num"),
+                           F.explode_outer(J.get_array("per", "$.goals")).alias("g"))
+    text = {"scorer_first": "$.firstName.default", "scorer_last": "$.lastName.default",
+            "team_abbrev": "$.teamAbbrev.default", "time_in_period": "$.timeInPeriod", "strength": "$.strength",
+            "shot_type": "$.shotType"}
+    number = {"home_score": "$.homeScore", "away_score": "$.awayScore", "goals_to_date": "$.goalsToDate"}
+    return goals.select(
+        "game_id", "game_date", "home_team", "away_team", "period_num", J.get_int("g", "$.eventId").alias("event_id"),
+        J.get_long("g", "$.playerId").alias("scorer_id"), *[J.get_str("g", p).alias(c) for c, p in text.items()],
+        *[J.get_int("g", p).alias(c) for c, p in number.items()],
+        J.get_str("g", "$.highlightClipSharingUrl").alias("highlight_url"))
+
+
 GOAL_COLUMNS = ["game_id", "event_id", "period", "time_in_period", "team_abbrev", "strength", "shot_type",
                 "scorer_id", "scorer_first", "scorer_last", "home_score", "away_score", "goals_to_date",
                 "assist1_id", "assist1_first", "assist1_last", "assist2_id", "assist2_first", "assist2_last",

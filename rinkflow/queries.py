@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkflow.functions.text import utc_time
+from rinkflow.functions.vectors import embed
 from rinkflow.operators import ivf
 from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
@@ -86,6 +88,10 @@ def silver_goals(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).goals.select(*silver.GOAL_COLUMNS)
 
 
+def raw_goals(spark: SparkSession, root: str) -> DataFrame:
+    return silver.raw_goals(_h(spark, root).parsed)
+
+
 def silver_penalties(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).penalties
 
@@ -171,6 +177,16 @@ def goalie_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return gold.goalie_season_stats(h.goalies, h.games)
 
 
+def goalie_narratives(spark: SparkSession, root: str) -> DataFrame:
+    """Write goalie-seasons with prose and search vector to a fresh folder and return both."""
+    h = _h(spark, root)
+    seasons = gold.goalie_season_stats(h.goalies, h.games)
+    out = run_dir(spark, "goalie-seasons")
+    embed(seasons.join(narrative.goalie_narratives(seasons, h.players), ["player_id", "season"]),
+          "narrative_text").write.parquet(out)
+    return spark.read.parquet(out).select("player_id", "season", "narrative_text", "vector")
+
+
 def period_scoring(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).period_scoring
 
@@ -325,7 +341,7 @@ TABLE_COUNT_BASELINE = dt.datetime(2025, 1, 1)
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     now = _h(spark, root)
-    cut = F.col("fetched_at") < F.lit(TABLE_COUNT_BASELINE).cast("timestamp_ntz")
+    cut = F.col("fetched_at") < utc_time(TABLE_COUNT_BASELINE)
     then = Hockey(spark, root, checkpoint=True, raw_where={"landing_docs": cut, "boxscore_docs": cut})
     cur = row_counts(now.silver_tables(), count_col="rows")
     base = row_counts(then.silver_tables(), count_col="baseline_rows")
@@ -383,6 +399,22 @@ def stage_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(area).select("kind", "game_id", "document")
 
 
+def rejected_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Store every rejected fetch with its payload in a fresh quarantine folder
+    and list what to fetch again."""
+    h = _h(spark, root)
+    page = ["game_date", "page_no"]
+    tables = [("landing_docs", "landing", ["game_id"], None), ("boxscore_docs", "boxscore", ["game_id"], None),
+              ("scoreboard_pages", "scoreboard", page, "$.games"), ("media_pages", "media", page, "$.events"),
+              ("global_feed_pages", "global", [*page, "api_offset"], None)]
+    out = run_dir(spark, "quarantine")
+    union_all([landing.rejected_fetches(
+        h.raw(t), source, PAYLOAD_TABLES[t], keys,
+        landing.detail_rejection(None, "v") if keys == ["game_id"] else landing.page_rejection(items, "v"))
+        for t, source, keys, items in tables]).write.partitionBy("source").parquet(out)
+    return spark.read.parquet(out).select("source", "row_id", "reason", "recovered")
+
+
 PAYLOAD_TABLES = {"landing_docs": "fetch_id", "boxscore_docs": "fetch_id", "scoreboard_pages": "page_id",
                   "media_pages": "page_id", "global_feed_pages": "page_id"}
 

@@ -96,9 +96,13 @@ def _land_pages(pages: DataFrame, keys: Sequence[str], items_path: str | None, i
                .filter(F.col("game_count") > 0)
                .select(*keys, F.col("game_count").cast("int").alias("game_count"),
                        F.col("payload").alias("raw_response"), F.col("fetched_at").alias("loaded_at")))
-    if existing is not None:
-        out = out.join(existing.select(*keys), list(keys), "left_anti")
-    return out
+    if existing is None:
+        return out
+    if not latest:
+        return out.join(existing.select(*keys), list(keys), "left_anti")
+    stored = existing.select(*keys, F.col("loaded_at").alias("stored_at"))
+    newer = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
+    return out.join(stored, list(keys), "left").where(newer).drop("stored_at")
 
 
 def page_rejection(items_path: str | None, parsed: str | None = None) -> Column:
@@ -121,6 +125,23 @@ def page_rejects(pages: DataFrame, items_path: str | None, source: str) -> DataF
                  .select(F.lit(source).alias("source"), "page_id", "game_date", "fetched_at", "reason", "payload"))
 
 
+#: Reasons of a refetch worklist by the reasons of landing.
+REFETCH_REASONS = {"http_status": "http_status", "null_payload": "missing", "not_json": "unreadable",
+                   "not_object": "wrong_shape", "not_array": "wrong_shape", "no_items_array": "wrong_shape",
+                   "id_mismatch": "wrong_game"}
+
+
+def rejected_fetches(docs: DataFrame, source: str, row_id: str, keys: Sequence[str], rejection: Column) -> DataFrame:
+    """Rejected rows of one raw table with payload, reason and whether a valid
+    fetch of the same ``keys`` exists."""
+    judged = J.with_parsed(docs, "payload").withColumn("reason", rejection).select(row_id, *keys, "reason", "payload")
+    fetched = judged.where("reason is null").select(*keys).distinct().withColumn("recovered", F.lit(True))
+    names = F.create_map(*[F.lit(x) for pair in REFETCH_REASONS.items() for x in pair])
+    return judged.where("reason is not null").join(fetched, list(keys), "left").select(
+        F.lit(source).alias("source"), F.col(row_id).cast("bigint").alias("row_id"), names[F.col("reason")].alias("reason"),
+        F.coalesce("recovered", F.lit(False)).alias("recovered"), "payload")
+
+
 def land_scoreboards(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Daily scoreboard pages: earliest valid fetch per (game_date, page_no),
     empty days dropped, with the number of games listed."""
@@ -136,7 +157,8 @@ def land_media_scoreboards(pages: DataFrame, existing: DataFrame | None = None)
 
 def land_global_feed(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Rolling global feed: one row per (game_date, api_offset, page_no), the
-    latest valid fetch winning, root array required."""
+    latest valid fetch winning, root array required. With ``existing``, the
+    rows that are new or replace an older stored copy."""
     return _land_pages(pages, ["game_date", "api_offset", "page_no"], None,
                        lambda v: J.get_array(v, "$"), True, existing)
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.operators.relational import pick_per_key
-from rinkflow.operators.state import VersionedTable
+from rinkflow.operators.state import VersionedTable, read_if_present
 from rinkflow.plans import feeds
 from rinkflow.plans.incremental import Warehouse, apply_detail_batch
 from rinkflow.sources.landing import detail_rejection, land_game_details
@@ -55,10 +55,7 @@ class DetailIngest:
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
 
     def landed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.bronze_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.bronze_path)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         version = epoch_id + 1
