@@ -69,7 +69,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     if places.isEmpty():
         return places.select("doc_id", "file", "nth", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("n_tokens"))
     found = token_scan.scan_token_files(spark, folder, END_OF_TEXT)
-    return places.join(found, ["file", "nth"]).select("doc_id", "file", "nth", "start", "n_tokens")
+    # Both sides grow with the corpus but compress so well that Spark would take them for small.
+    return places.join(found.hint("merge"), ["file", "nth"]).select("doc_id", "file", "nth", "start", "n_tokens")
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
