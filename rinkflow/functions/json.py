@@ -19,8 +19,12 @@ def _c(col: ColumnOrName) -> Column:
 
 
 def parse(text: ColumnOrName) -> Column:
-    """JSON text to Variant; NULL when the text is NULL or not JSON."""
-    return F.try_parse_json(_c(text))
+    """JSON text to Variant; NULL when the text is NULL or not JSON.
+
+    Spark's parser stops after the first value. Wrapped as a member, a value
+    with text behind it is no longer JSON and gives NULL."""
+    wrapped = F.concat(F.lit('[{"v":'), _c(text), F.lit("}]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", "variant")
 
 
 def with_parsed(df, text_col: str, out_col: str = "v"):

@@ -214,6 +214,28 @@ def game_flow(periods: DataFrame, games: DataFrame) -> DataFrame:
                     F.coalesce(dom, F.lit(False)).alias("shot_dominance"))
 
 
+def _save_pct(saves: str, shots: str) -> Column:
+    """Saves per shot to three places; NULL without shots."""
+    return F.when(F.col(shots) > 0, F.round(F.col(saves).cast("decimal(38,10)") / F.col(shots), 3).cast("double"))
+
+
+def player_careers(skaters: DataFrame, goalies: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per player over all seasons with a game, on the ice or in goal.
+
+    Skating totals are NULL for players without a skater season, goalie totals
+    for those without a goalie season. Namesakes stay apart."""
+    seasons = skaters.where("games_played > 0").select(
+        "player_id", "season", F.col("games_played").alias("games"), "goals", "assists", "points", "pim").unionByName(
+        goalies.where("games > 0").select("player_id", "season", "games", "saves", F.col("shots_against").alias("sa"),
+                                          F.col("goals_against").alias("ga")), allowMissingColumns=True)
+    totals = seasons.groupBy("player_id").agg(
+        F.min("season").alias("first_season"), F.max("season").alias("last_season"),
+        F.count_distinct("season").cast("int").alias("seasons_played"), F.sum("games").alias("total_games"),
+        *[F.sum(c).alias(f"career_{c}") for c in ("goals", "assists", "points", "pim", "saves", "sa", "ga")])
+    names = players.select("player_id", "full_name", F.col("position").alias("primary_position"))
+    return totals.join(names, "player_id", "left").withColumn("career_save_pct", _save_pct("career_saves", "career_sa"))
+
+
 def goalie_season_stats(goalies: DataFrame, games: DataFrame) -> DataFrame:
     """Per goalie and season: games played, starts, shots, saves, save pct."""
     g = goalies.join(games.select("game_id", "season"), "game_id")
@@ -224,10 +246,8 @@ def goalie_season_stats(goalies: DataFrame, games: DataFrame) -> DataFrame:
         F.sum("shots_against").cast("bigint").alias("shots_against"),
         F.sum("saves").cast("bigint").alias("saves"),
         F.sum("goals_against").cast("bigint").alias("goals_against"))
-    pct = F.when(F.col("shots_against") > 0,
-                 F.round((F.col("saves").cast("decimal(38,10)") / F.col("shots_against")), 3).cast("double"))
     return agg.select("player_id", "season", F.col("games").cast("bigint"), F.col("starts").cast("bigint"),
-                      "shots_against", "saves", "goals_against", pct.alias("save_pct"))
+                      "shots_against", "saves", "goals_against", _save_pct("saves", "shots_against").alias("save_pct"))
 
 
 def game_results(games: DataFrame, teams: DataFrame, media_meta: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rinkflow.plans import feeds, gold, search, silver
 from rinkflow.sources import landing
-from rinkflow.session import shared_dir
+from rinkflow.session import accept_repeated_keys, shared_dir
 from rinkflow.sources.tables import read_table
 
 
@@ -29,6 +29,7 @@ class Hockey:
         self.root = root
         self.checkpoint = checkpoint
         self.raw_where = raw_where or {}
+        accept_repeated_keys(spark)
         if checkpoint:
             shared_dir(spark)
 

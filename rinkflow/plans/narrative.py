@@ -244,3 +244,15 @@ def goalie_narratives(seasons: DataFrame, players: DataFrame) -> DataFrame:
         _when(games.between(1, 20), "A limited workload."))
     named = seasons.join(players.select("player_id", "full_name"), "player_id", "left")
     return named.select("player_id", "season", text.alias("narrative_text"))
+
+
+def with_career_text(careers: DataFrame) -> DataFrame:
+    """Add ``narrative_text``: name, span, games and the totals that a career has."""
+    pct = F.col("career_save_pct")
+    text = _join(
+        _s(_player_name(), " played ", F.col("total_games"), " games from ", season_label(F.col("first_season")), " to ",
+           season_label(F.col("last_season")), "."),
+        *[_when(F.col(f"career_{c}").isNotNull(), _s("Career ", c, ": ", F.col(f"career_{c}"), "."))
+          for c in ("goals", "assists", "points")],
+        _when(pct.isNotNull(), _s("Career save percentage ", F.format_string("%.3f", pct), ".")))
+    return careers.withColumn("narrative_text", text)

@@ -21,6 +21,7 @@ from rinkflow.plans import feeds, gold, incremental, logs, maintenance, narrativ
 from rinkflow.plans.model import Hockey
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
+from rinkflow.sources.bronze import Bronze
 from rinkflow.streaming import ingest as streaming_ingest
 
 
@@ -46,6 +47,22 @@ def land_global_feed(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).global_feed
 
 
+BRONZE_RUNS = [(None, dt.datetime(2025, 1, 1)), (dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 1)),
+               (dt.datetime(2025, 12, 1), None)]
+
+
+def bronze_load_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Load all raw feeds into lasting bronze tables in three runs by time of
+    fetch, and return the run log."""
+    h = _h(spark, root)
+    tables = Bronze(spark, run_dir(spark, "bronze"))
+    for run, (start, end) in enumerate(BRONZE_RUNS, 1):
+        at = F.col("fetched_at")
+        arrived = (F.lit(start is None) | (at >= utc_time(start))) & (F.lit(end is None) | (at < utc_time(end)))
+        tables.load(run, {name: h.raw(name).where(arrived) for name in PAYLOAD_TABLES})
+    return tables.runs().drop("folder")
+
+
 # ---- planning ------------------------------------------------------------------
 
 BACKFILL_RANGES = [(dt.date(2021, 10, 1), dt.date(2022, 6, 30)), (dt.date(2025, 12, 20), dt.date(2026, 2, 1))]
@@ -187,6 +204,18 @@ def goalie_narratives(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("player_id", "season", "narrative_text", "vector")
 
 
+def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Write one searchable career row per player to a fresh folder and return the table."""
+    h = _h(spark, root)
+    careers = gold.player_careers(h.player_seasons, gold.goalie_season_stats(h.goalies, h.games), h.players)
+    out = run_dir(spark, "player-careers")
+    embed(narrative.with_career_text(careers), "narrative_text").write.parquet(out)
+    return spark.read.parquet(out).select(
+        "player_id", "full_name", "primary_position", "first_season", "last_season", "seasons_played", "total_games",
+        *[f"career_{c}" for c in ("goals", "assists", "points", "pim", "saves", "sa", "ga", "save_pct")],
+        "narrative_text", "vector")
+
+
 def period_scoring(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).period_scoring
 
@@ -399,6 +428,17 @@ def stage_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(area).select("kind", "game_id", "document")
 
 
+def load_from_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild landed detail from the staging area, for every finished
+    regular-season game on a landed scoreboard, in a fresh folder."""
+    h = _h(spark, root)
+    area, out = run_dir(spark, "staged-documents"), run_dir(spark, "detail-from-staging")
+    landing.write_staged(landing.stage_documents(h.raw("landing_docs"), h.raw("boxscore_docs")), area)
+    finished = feeds.scoreboard_games(h.scoreboards).where("game_type = 2 and game_state in ('OFF', 'FINAL', 'F')")
+    landing.land_staged(spark.read.parquet(area), finished.select("game_id").distinct()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def rejected_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Store every rejected fetch with its payload in a fresh quarantine folder
     and list what to fetch again."""

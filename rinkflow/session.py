@@ -31,9 +31,15 @@ def build_session(master: str | None = None, app_name: str = "rinkflow",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    accept_repeated_keys(spark)
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects name a key twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

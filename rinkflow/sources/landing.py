@@ -43,12 +43,12 @@ def earliest_valid_documents(docs: DataFrame) -> DataFrame:
     return pick_per_key(valid, "game_id", ["fetched_at", "fetch_id"])
 
 
-def detail_rejects(landing: DataFrame, boxscore: DataFrame) -> DataFrame:
-    """Fetches that cannot be landed, with the reason (the quarantine)."""
-    def tag(df: DataFrame, kind: str) -> DataFrame:
-        return (df.withColumn("reason", detail_rejection(df)).filter(F.col("reason").isNotNull())
-                  .select(F.lit(kind).alias("kind"), "fetch_id", "game_id", "fetched_at", "reason", "payload"))
-    return tag(landing, "landing").unionByName(tag(boxscore, "boxscore"))
+def rejects(docs: DataFrame, source: str, row_id: str, rejection: Column) -> DataFrame:
+    """Fetches that cannot be landed, with reason and payload (the quarantine).
+    ``rejection`` reads the parsed payload from column ``v``."""
+    judged = J.with_parsed(docs, "payload").withColumn("reason", rejection).where("reason is not null")
+    return judged.select(F.lit(source).alias("source"), F.col(row_id).cast("bigint").alias("row_id"), "fetched_at",
+                         "reason", "payload")
 
 
 def promote_header(v: Column) -> list[Column]:
@@ -87,13 +87,15 @@ def land_game_details(landing: DataFrame, boxscore: DataFrame, existing: DataFra
 
 
 def _land_pages(pages: DataFrame, keys: Sequence[str], items_path: str | None, items,
-                latest: bool, existing: DataFrame | None) -> DataFrame:
+                latest: bool, existing: DataFrame | None, keep_empty: bool) -> DataFrame:
+    """Pages to store by ``keys``. ``keep_empty`` keeps those without items, so
+    that a table that grows run by run knows which keys have been decided."""
     tie = "page_id"
     p = J.with_parsed(pages.select(*keys, "fetched_at", tie, "payload"), "payload")
     valid = p.filter(page_rejection(items_path, "v").isNull())
     kept = pick_per_key(valid, list(keys), ["fetched_at", tie], latest=latest)
     out = (kept.withColumn("game_count", F.size(items(F.col("v"))))
-               .filter(F.col("game_count") > 0)
+               .filter(F.lit(keep_empty) | (F.col("game_count") > 0))
                .select(*keys, F.col("game_count").cast("int").alias("game_count"),
                        F.col("payload").alias("raw_response"), F.col("fetched_at").alias("loaded_at")))
     if existing is None:
@@ -120,11 +122,6 @@ def page_rejection(items_path: str | None, parsed: str | None = None) -> Column:
             .when(~shape, F.lit(what)))
 
 
-def page_rejects(pages: DataFrame, items_path: str | None, source: str) -> DataFrame:
-    return (pages.withColumn("reason", page_rejection(items_path)).filter(F.col("reason").isNotNull())
-                 .select(F.lit(source).alias("source"), "page_id", "game_date", "fetched_at", "reason", "payload"))
-
-
 #: Reasons of a refetch worklist by the reasons of landing.
 REFETCH_REASONS = {"http_status": "http_status", "null_payload": "missing", "not_json": "unreadable",
                    "not_object": "wrong_shape", "not_array": "wrong_shape", "no_items_array": "wrong_shape",
@@ -142,25 +139,25 @@ def rejected_fetches(docs: DataFrame, source: str, row_id: str, keys: Sequence[s
         F.coalesce("recovered", F.lit(False)).alias("recovered"), "payload")
 
 
-def land_scoreboards(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def land_scoreboards(pages: DataFrame, existing: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
     """Daily scoreboard pages: earliest valid fetch per (game_date, page_no),
     empty days dropped, with the number of games listed."""
     return _land_pages(pages, ["game_date", "page_no"], "$.games",
-                       lambda v: J.get_array(v, "$.games"), False, existing)
+                       lambda v: J.get_array(v, "$.games"), False, existing, keep_empty)
 
 
-def land_media_scoreboards(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def land_media_scoreboards(pages: DataFrame, existing: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
     """Media scoreboard pages: earliest valid fetch per (game_date, page_no)."""
     return _land_pages(pages, ["game_date", "page_no"], "$.events",
-                       lambda v: J.get_array(v, "$.events"), False, existing)
+                       lambda v: J.get_array(v, "$.events"), False, existing, keep_empty)
 
 
-def land_global_feed(pages: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def land_global_feed(pages: DataFrame, existing: DataFrame | None = None, keep_empty: bool = False) -> DataFrame:
     """Rolling global feed: one row per (game_date, api_offset, page_no), the
     latest valid fetch winning, root array required. With ``existing``, the
     rows that are new or replace an older stored copy."""
     return _land_pages(pages, ["game_date", "api_offset", "page_no"], None,
-                       lambda v: J.get_array(v, "$"), True, existing)
+                       lambda v: J.get_array(v, "$"), True, existing, keep_empty)
 
 
 def stage_documents(landing: DataFrame, boxscore: DataFrame, staged: DataFrame | None = None) -> DataFrame:
@@ -178,6 +175,20 @@ def stage_documents(landing: DataFrame, boxscore: DataFrame, staged: DataFrame |
     return out
 
 
+def land_staged(staged: DataFrame, games: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Detail rows of the ``games`` (game_id) from staged documents alone. Games in
+    ``existing`` and those lacking either document are skipped."""
+    if existing is not None:
+        games = games.join(existing.select("game_id"), "game_id", "left_anti")
+
+    def one(kind: str) -> DataFrame:
+        return staged.where(F.col("kind") == kind).join(games, "game_id", "left_semi").select(
+            "game_id", F.col("document").alias(f"{kind}_json"))
+
+    pairs = J.with_parsed(one("landing").join(one("boxscore"), "game_id"), "landing_json")
+    return pairs.select("game_id", *promote_header(F.col("v")), "landing_json", "boxscore_json")
+
+
 def write_staged(docs: DataFrame, root: str) -> None:
     """Append staged documents under ``root``, one folder per kind."""
     docs.write.mode("append").partitionBy("kind").parquet(root)
