@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -130,6 +130,20 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int | None = None) -> Da
     return out.limit(k) if k is not None else out
 
 
+def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows from 1 in one order, which should have no ties.
+
+    Rows are dealt to tasks by ranges of that order and numbered in each; the
+    counts of the ranges before are then added. No task sees all rows."""
+    ranges = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("_range").count()   # one row per task
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    return (ranges.withColumn("_place", place).join(starts, "_range")
+            .withColumn(rank_col, F.col("_start") + F.col("_place")).select(*df.columns, rank_col))
+
+
 def row_counts(tables: dict[str, DataFrame], label: str = "table_name", count_col: str = "rows") -> DataFrame:
     """Labelled row counts of several tables as one DataFrame."""
     parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(label), count_col)

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from rinkflow.functions.text import utc_time
 from rinkflow.operators.relational import without_keys
 from rinkflow.plans import silver
-from rinkflow.sources.landing import detail_rejection
+from rinkflow.plans.incremental import Warehouse
+from rinkflow.sources import landing
 
 REPLAY_COLUMNS = ["game_id", "game_date", "season", "home_team", "away_team", "home_score", "away_score",
                   "home_sog", "away_sog", "game_state", "last_period_type", "loaded_at", "updated_at"]
 INSERT_ONLY = ["game_date", "season", "home_team", "away_team"]
 
 
-def summary_fetch_games(landing: DataFrame) -> DataFrame:
+def summary_fetch_games(docs: DataFrame) -> DataFrame:
     """Every valid summary fetch that passes the silver game filter, as a
     typed game row with its fetch time and id (one upsert source row each)."""
-    ok = landing.filter(detail_rejection(landing).isNull()).withColumn("landing_json", F.col("payload"))
+    ok = docs.filter(landing.detail_rejection(docs).isNull()).withColumn("landing_json", F.col("payload"))
     rows = silver.game_rows(ok, extra=["fetched_at", "fetch_id"])
     return silver.finished_games(rows)
 
@@ -45,22 +46,51 @@ def replay_game_upserts(fetches: DataFrame) -> DataFrame:
                       ).select(*REPLAY_COLUMNS)
 
 
-def delete_cascade(tables: dict[str, DataFrame], keys: DataFrame, key: str = "game_id") -> dict[str, DataFrame]:
-    """Next state of every table without the rows of the chosen keys."""
-    return {name: without_keys(df, keys, key) for name, df in tables.items()}
-
-
-def cascade_report(before: dict[str, DataFrame], keys: DataFrame, key: str = "game_id") -> DataFrame:
-    """Rows before, removed and after per table, counted in one pass each."""
-    hit = keys.select(key).distinct().withColumn("_hit", F.lit(True))
-    out = None
-    for name, df in before.items():
-        r = (df.select(key).join(hit, key, "left")
-               .agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_hit")).alias("rows_removed"))
-               .select(F.lit(name).alias("table_name"), "rows_before", "rows_removed",
-                       (F.col("rows_before") - F.col("rows_removed")).alias("rows_after")))
-        out = r if out is None else out.unionByName(r)
-    return out
+#: Silver tables whose rows belong to one game each.
+GAME_TABLES = ("silver_games", "silver_goals", "silver_penalties", "silver_three_stars", "silver_skater_stats",
+               "silver_goalie_stats")
+
+
+def remove_games(wh: Warehouse, games: DataFrame) -> DataFrame:
+    """Rewrite every stored game table without the rows of ``games`` (game_id);
+    report rows before, removed and after per table."""
+    counts = []
+    for name in GAME_TABLES:
+        before = wh.table(name).read()
+        wh.table(name).write(without_keys(before, games, "game_id"))
+        counts.append((name, before.count(), wh.table(name).read().count()))
+    found = games.sparkSession.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
+    return found.select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+                        "rows_after")
+
+
+def reload_games(wh: Warehouse, games: DataFrame, summaries: DataFrame, boxscores: DataFrame) -> DataFrame:
+    """Replace the landed documents of ``games`` (game_id) by their latest valid
+    ones, and their rows in every game table by what these say.
+
+    Returns one row per reloaded game that is in the games table afterwards,
+    with whether it was there before and its rows per child table. A game
+    without a valid document of either kind keeps what it has."""
+    of_games = lambda docs: docs.join(games, "game_id", "left_semi")
+    latest = landing.land_game_details(of_games(summaries), of_games(boxscores), latest=True).checkpoint()
+    detail = wh.table("detail")
+    detail.write(without_keys(detail.read(), latest, "game_id").unionByName(latest))
+    parsed = silver.parsed_detail(latest)
+    finished = silver.silver_games(parsed).checkpoint()
+    ids = finished.select("game_id")
+    new = dict(zip(GAME_TABLES, [
+        finished, silver.silver_goals(parsed, ids).select(*silver.GOAL_COLUMNS), silver.silver_penalties(parsed, ids),
+        silver.silver_three_stars(parsed, ids), silver.silver_skater_stats(parsed, ids), silver.silver_goalie_stats(parsed, ids)]))
+    stored = wh.table("silver_games").read().select("game_id", F.lit(True).alias("stored"))
+    report = finished.join(stored, "game_id", "left").select(
+        "game_id", "game_state", "home_score", "away_score", "last_period_type",
+        F.coalesce("stored", F.lit(False)).alias("was_stored"))
+    for name, rows in new.items():
+        wh.table(name).write(without_keys(wh.table(name).read(), latest, "game_id").unionByName(rows))
+    for name, column in zip(GAME_TABLES[1:], ("goal_rows", "penalty_rows", "star_rows", "skater_rows", "goalie_rows")):
+        counts = wh.table(name).read().groupBy("game_id").agg(F.count("*").alias(column))
+        report = report.join(counts, "game_id", "left").withColumn(column, F.coalesce(column, F.lit(0)).cast("long"))
+    return report
 
 
 def mark_processed(detail: DataFrame, at: dt.datetime, mark: dt.datetime) -> DataFrame:
@@ -71,15 +101,10 @@ def mark_processed(detail: DataFrame, at: dt.datetime, mark: dt.datetime) -> Dat
                          F.when(done, utc_time(at)).alias("processed_at"))
 
 
-def _land_sql() -> str:
-    from rinkflow.sources.landing import LAND_GAME_DETAILS_SQL
-    return LAND_GAME_DETAILS_SQL
-
-
 # Reference SQL (DuckDB): processed flags at 2026-01-08 12:00 for rows
 # landed up to 2025-06-30.
 MARK_BRONZE_PROCESSED_SQL = f"""
-WITH detail AS ({_land_sql()})
+WITH detail AS ({landing.LAND_GAME_DETAILS_SQL})
 SELECT game_id, loaded_at, coalesce(loaded_at <= TIMESTAMP '2025-06-30 00:00:00', false) AS processed_flag,
        CASE WHEN loaded_at <= TIMESTAMP '2025-06-30 00:00:00' THEN TIMESTAMP '2026-01-08 12:00:00' END
          AS processed_at

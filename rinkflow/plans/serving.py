@@ -58,13 +58,23 @@ def entity_vectors(serving: dict[str, DataFrame]) -> DataFrame:
         for entity, df in serving.items())
 
 
+def as_stored(gold: DataFrame, stored: DataFrame, entity: str) -> DataFrame:
+    """Today's gold rows with the prose and vector that the serving table holds
+    for them, none for rows it lacks, and ``current_text``, the prose due today."""
+    keys = ENTITY_KEYS[entity]
+    due = with_prose(gold, entity).select(*keys, F.col("narrative_text").alias("current_text"))
+    return due.join(stored.select(*keys, "narrative_text", "narrative_vector", "text_hash", "encoder_id"), keys, "left")
+
+
 def needing_refresh(serving: DataFrame, entity: str, encoder_id: str) -> DataFrame:
-    """Rows whose prose is missing, a placeholder or short, or whose vector
-    is missing or stale for its text or encoder, with the first reason."""
+    """Rows of ``as_stored`` whose prose is missing, a placeholder, short or
+    outdated, or whose vector is missing or stale for its text or encoder, with
+    the first reason."""
     text = F.col("narrative_text")
     reason = (F.when(text.isNull(), "no_text")
               .when(F.upper(F.trim(text)).isin(*PLACEHOLDER_TEXTS), "placeholder_text")
               .when(F.length(text) < MIN_TEXT_CHARS[entity], "short_text")
+              .when(text != F.col("current_text"), "outdated_text")
               .when(F.col("narrative_vector").isNull(), "no_vector")
               .when(F.coalesce(F.col("text_hash") != text_hash(text), F.lit(True)), "stale_vector")
               .when(F.coalesce(F.col("encoder_id") != F.lit(encoder_id), F.lit(True)), "other_encoder"))

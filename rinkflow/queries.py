@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.functions.text import utc_time
-from rinkflow.functions.vectors import embed
+from rinkflow.functions.vectors import HashingEncoder, embed
 from rinkflow.operators import ivf
 from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
-from rinkflow.plans import feeds, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
+from rinkflow.plans import feeds, fingerprints, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
@@ -298,6 +298,28 @@ def find_similar_players(spark: SparkSession, root: str) -> DataFrame:
     return search.find_similar_players(h.raw("search_asks"), h.player_corpus)
 
 
+def _fingerprints(h: Hockey) -> DataFrame:
+    """Player-seasons stored with their fingerprints in a fresh folder."""
+    out = run_dir(h.spark, "player-fingerprints")
+    fingerprints.with_fingerprints(h.player_seasons, h.skaters, h.games).write.parquet(out)
+    return h.spark.read.parquet(out)
+
+
+def player_stat_comps(spark: SparkSession, root: str) -> DataFrame:
+    """Player-seasons closest to a named player by their numbers, per request."""
+    h = _h(spark, root)
+    return fingerprints.closest_by_numbers(h.raw("search_asks"), _fingerprints(h))
+
+
+def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight playing styles and how far each player-season lies from its own.
+    The centres are written to a fresh folder."""
+    placed, centres = fingerprints.playing_styles(_fingerprints(_h(spark, root)))
+    spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>").coalesce(1).write.parquet(
+        run_dir(spark, "style-centres"))
+    return placed
+
+
 def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
     h = _h(spark, root)
     return search.precision_at_k(spark, h.game_corpus, h.player_corpus)
@@ -404,11 +426,30 @@ def games_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.replay_game_upserts(maintenance.summary_fetch_games(_h(spark, root).raw("landing_docs")))
 
 
+def _stored_games(h: Hockey) -> incremental.Warehouse:
+    """The landed detail and all tables with rows of single games, stored in a fresh folder."""
+    wh = incremental.Warehouse(h.spark, run_dir(h.spark, "warehouse"))
+    tables = h.silver_tables()
+    for name in maintenance.GAME_TABLES:
+        wh.table(name).write(tables[name].select(*silver.GOAL_COLUMNS) if name == "silver_goals" else tables[name])
+    return wh
+
+
 def replay_game_cascade(spark: SparkSession, root: str, n_games: int = 3) -> DataFrame:
+    """Rewrite the stored game tables without the games of the lowest ids, so
+    that they can be loaded again, and report what is left."""
+    wh = _stored_games(_h(spark, root))
+    return maintenance.remove_games(wh, wh.table("silver_games").read().select("game_id").orderBy("game_id").limit(n_games))
+
+
+def reload_season(spark: SparkSession, root: str, season: int = 20232024) -> DataFrame:
+    """Load one season's games again from their latest documents, so that
+    corrections and games landed while live come through."""
     h = _h(spark, root)
-    chosen = h.games.select("game_id").orderBy("game_id").limit(n_games)
-    tables = {k: v for k, v in h.silver_tables().items() if k != "silver_players"}
-    return maintenance.cascade_report(tables, chosen)
+    wh = _stored_games(h)
+    wh.table("detail").write(h.detail)
+    games = wh.table("detail").read().where(F.col("season") == season).select("game_id")
+    return maintenance.reload_games(wh, games, h.raw("landing_docs"), h.raw("boxscore_docs"))
 
 
 MARK_PROCESSED_AT = dt.datetime(2026, 1, 8, 12, 0, 0)
@@ -482,15 +523,26 @@ def embed_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return serving.entity_vectors(_serving(_h(spark, root)))
 
 
+def _served(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Today's gold rows with what serving tables stored at an earlier date hold for them."""
+    cut = F.col("fetched_at") < utc_time(TABLE_COUNT_BASELINE)
+    then = Hockey(spark, root, checkpoint=True, raw_where={"landing_docs": cut, "boxscore_docs": cut})
+    out = run_dir(spark, "serving")
+    for entity, df in _serving(then).items():
+        df.write.parquet(f"{out}/gold_{entity}")
+    now = _h(spark, root)
+    gold_now = {"game": now.gold_games, "player": now.player_seasons, "team": now.team_seasons}
+    return {e: serving.as_stored(df, spark.read.parquet(f"{out}/gold_{e}"), e) for e, df in gold_now.items()}
+
+
 def narratives_needing_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from rinkflow.functions.vectors import HashingEncoder
-    enc = HashingEncoder().name
-    return union_all(serving.needing_refresh(df, entity, enc) for entity, df in _serving(_h(spark, root)).items())
+    """What to write or encode anew in the serving tables since they were stored, and why."""
+    return union_all(serving.needing_refresh(df, entity, HashingEncoder().name) for entity, df in _served(spark, root).items())
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
-    s = _serving(_h(spark, root))
-    return quality.enrichment_coverage({f"gold_{k}": v for k, v in s.items()})
+    """How far the stored serving tables cover today's gold rows with prose and vectors."""
+    return quality.enrichment_coverage({f"gold_{k}": v for k, v in _served(spark, root).items()})
 
 
 def build_search_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -589,6 +641,13 @@ def stream_player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return p.select("player_id", "season", "games_played", "goals", "assists", "points", "shots")
 
 
+def stream_game_index(spark: SparkSession, root: str) -> DataFrame:
+    """Finished games with prose and search vector, described as their documents stream in."""
+    job = streaming_ingest.GameIndexIngest(spark, run_dir(spark, "game-index-stream"), _h(spark, root).teams)
+    job.run(root)
+    return job.index()
+
+
 def stream_global_games(spark: SparkSession, root: str) -> DataFrame:
     job = streaming_ingest.GlobalFeedIngest(spark, run_dir(spark, "global-stream"))
     job.run(root)

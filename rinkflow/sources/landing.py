@@ -35,12 +35,12 @@ def detail_rejection(docs: DataFrame, parsed: str | None = None) -> Column:
             .when(doc_id.isNull() | (doc_id != F.col("game_id")), F.lit("id_mismatch")))
 
 
-def earliest_valid_documents(docs: DataFrame) -> DataFrame:
+def earliest_valid_documents(docs: DataFrame, latest: bool = False) -> DataFrame:
     """Per game, the earliest valid fetch (ties: lowest fetch_id), with its
-    parsed document in ``v``."""
+    parsed document in ``v``. With ``latest``, the last one (highest fetch_id)."""
     p = J.with_parsed(docs.select("game_id", "fetched_at", "fetch_id", "http_status", "payload"), "payload")
     valid = p.filter(detail_rejection(p, "v").isNull()).drop("http_status")
-    return pick_per_key(valid, "game_id", ["fetched_at", "fetch_id"])
+    return pick_per_key(valid, "game_id", ["fetched_at", "fetch_id"], latest=latest)
 
 
 def rejects(docs: DataFrame, source: str, row_id: str, rejection: Column) -> DataFrame:
@@ -66,16 +66,17 @@ def promote_header(v: Column) -> list[Column]:
 
 
 def land_game_details(landing: DataFrame, boxscore: DataFrame, existing: DataFrame | None = None,
-                      keep_parsed: bool = False) -> DataFrame:
+                      keep_parsed: bool = False, latest: bool = False) -> DataFrame:
     """New bronze detail rows: a game's earliest valid summary paired with its
     earliest valid boxscore, header fields promoted. Games already in
     ``existing`` are left out (first write wins); a game missing either
     document waits for a later run. With ``keep_parsed`` the parsed
-    documents come along as Variant columns ``landing`` and ``boxscore``.
+    documents come along as Variant columns ``landing`` and ``boxscore``. With
+    ``latest``, the last valid documents are paired instead, for reloads.
     """
-    lnd = earliest_valid_documents(landing).select(
+    lnd = earliest_valid_documents(landing, latest).select(
         "game_id", F.col("payload").alias("landing_json"), F.col("v").alias("_lv"), F.col("fetched_at").alias("l_at"))
-    box = earliest_valid_documents(boxscore).select(
+    box = earliest_valid_documents(boxscore, latest).select(
         "game_id", F.col("payload").alias("boxscore_json"), F.col("v").alias("_bv"), F.col("fetched_at").alias("b_at"))
     pairs = lnd.join(box, "game_id", "inner")
     if existing is not None:

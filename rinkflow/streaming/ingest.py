@@ -9,7 +9,8 @@ handled per micro-batch in ``foreachBatch``:
 2. games with both documents land in the bronze detail table, appended as
    one folder per epoch (first write wins; a replayed epoch overwrites only
    its own folder, so it never duplicates);
-3. the landed rows are applied to the silver and gold tables.
+3. the landed rows are applied to the silver and gold tables, or described and
+   added to a search index.
 
 Every step is idempotent and keyed by the epoch id, and progress is kept in
 the stream's checkpoint, so a stopped or failed query resumes without loss
@@ -27,9 +28,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkflow.functions.vectors import embed
 from rinkflow.operators.relational import pick_per_key
 from rinkflow.operators.state import VersionedTable, read_if_present
-from rinkflow.plans import feeds
+from rinkflow.plans import feeds, gold, narrative, silver
 from rinkflow.plans.incremental import Warehouse, apply_detail_batch
 from rinkflow.sources.landing import detail_rejection, land_game_details
 from rinkflow.sources.tables import stream_table
@@ -72,6 +74,10 @@ class DetailIngest:
         new.withColumn("epoch", F.lit(version)).write.mode("overwrite").parquet(
             f"{self.bronze_path}/epoch={version}")
         self.pending.write_version(docs.join(new.select("game_id"), "game_id", "left_anti"), version)
+        self.apply(new, version)
+
+    def apply(self, new: DataFrame, version: int) -> None:
+        """Bring the tables behind the stream up to date with newly landed games."""
         if not new.isEmpty():
             at = new.agg(F.max("loaded_at")).first()[0] or dt.datetime(1970, 1, 1)
             apply_detail_batch(self.warehouse, new, self.teams, version, at)
@@ -87,6 +93,33 @@ class DetailIngest:
         return self.spark.read.parquet(self.bronze_path).drop("epoch")
 
 
+class GameIndexIngest(DetailIngest):
+    """A search index of finished games that grows with the detail stream.
+
+    A landed game never changes, so each batch describes and encodes only its
+    own games and adds them as one folder."""
+
+    COLUMNS = ("game_id bigint, game_date date, home_team_name string, away_team_name string, home_score int, "
+               "away_score int, period_type string, narrative_text string, vector array<float>")
+
+    def apply(self, new: DataFrame, version: int) -> None:
+        parsed = silver.parsed_detail(new)
+        games = silver.silver_games(parsed)
+        ids = games.select("game_id")
+        rows = gold.gold_games(games, self.teams, silver.silver_penalties(parsed, ids), silver.silver_three_stars(parsed, ids))
+        told = rows.join(narrative.game_narratives(rows), "game_id").withColumn(
+            "period_type", gold.period_type(F.col("overtime_flag"), F.col("shootout_flag")))
+        embed(told, "narrative_text").select(*self.empty().columns).write.mode("overwrite").parquet(
+            f"{self.root}/game_index/epoch={version}")
+
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.COLUMNS)
+
+    def index(self) -> DataFrame:
+        found = read_if_present(self.spark, f"{self.root}/game_index")
+        return self.empty() if found is None else found.drop("epoch")
+
+
 GLOBAL_KEEP = [d for d, _ in feeds.GLOBAL_FIELDS if d != "event_id"]
 
 
