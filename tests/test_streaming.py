@@ -7,8 +7,9 @@ import tempfile
 import pyarrow.parquet as pq
 
 from rinkflow import queries as Q
+from rinkflow.functions.vectors import embed
 from rinkflow.session import run_dir
-from rinkflow.streaming.ingest import DetailIngest, GlobalFeedIngest
+from rinkflow.streaming.ingest import DetailIngest, GameIndexIngest, GlobalFeedIngest
 
 
 def _split(src_root, dst_root, name, parts):
@@ -63,3 +64,23 @@ def test_global_stream_latest_wins(spark, sf001):
     got = sorted(tuple(r) for r in job.current().select(*cols).collect())
     exp = sorted(tuple(r) for r in Q.silver_global_games(spark, sf001).select(*cols).collect())
     assert got == exp
+
+
+def test_game_index_is_the_same_for_any_split(spark, sf001):
+    arrivals = tempfile.mkdtemp(prefix="index-arrivals-")
+    files = _split(sf001, arrivals, "landing_docs", 2) + _split(sf001, arrivals, "boxscore_docs", 2)
+    teams = spark.read.parquet(os.path.join(sf001, "team_ref.parquet"))
+    job = GameIndexIngest(spark, run_dir(spark, "test-game-index"), teams)
+    assert job.index().count() == 0
+    for part in (files[:2] + files[3:], files[2:3]):   # the first boxscores come last, after a restart
+        for path, chunk in part:
+            pq.write_table(chunk, path)
+        job = GameIndexIngest(spark, job.root, teams)
+        job.run(arrivals, max_files_per_trigger=1)
+    found = job.index()
+    whole = Q.stream_game_index(spark, sf001)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    told = Q.game_narratives(spark, sf001).select("game_id", "narrative_text")
+    assert sorted(map(tuple, told.collect())) == sorted(map(tuple, found.select("game_id", "narrative_text").collect()))
+    again = embed(found.drop("vector"), "narrative_text")
+    assert again.select("game_id", "vector").exceptAll(found.select("game_id", "vector")).isEmpty()
