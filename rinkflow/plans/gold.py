@@ -1,7 +1,6 @@
 """Gold layer: serving tables and reports aggregated from silver.
 
-Joins to the 33-row team lookup are broadcast explicitly (its size is fixed
-by the league, not by the data). Child tables are pre-aggregated per game
+Spark broadcasts the small team lookup by its size. Child tables are pre-aggregated per game
 before they meet the games table, so every join is one-to-one on game_id.
 """
 
@@ -62,7 +61,7 @@ GOLD_GAME_COLUMNS = ["game_id", "game_date", "season", "home_team_abbrev", "home
 
 def gold_games(games: DataFrame, teams: DataFrame, penalties: DataFrame, stars: DataFrame) -> DataFrame:
     """Serving row per finished game whose two teams are both known."""
-    names = F.broadcast(teams.select("team_abbrev", "full_name"))
+    names = teams.select("team_abbrev", "full_name")
     home = names.select(F.col("team_abbrev").alias("home_team"), F.col("full_name").alias("home_team_name"))
     away = names.select(F.col("team_abbrev").alias("away_team"), F.col("full_name").alias("away_team_name"))
     g = (with_outcome(games).join(home, "home_team").join(away, "away_team")
@@ -145,7 +144,7 @@ def team_season_counts(games: DataFrame) -> DataFrame:
 def team_season_summary(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Per team and season over finished games: record, points, rates."""
     c = team_season_counts(games)
-    names = F.broadcast(teams.select("team_abbrev", F.col("full_name").alias("team_name")))
+    names = teams.select("team_abbrev", F.col("full_name").alias("team_name"))
     c = c.join(names, "team_abbrev", "left")
     return c.select(
         "team_abbrev", "season", "team_name", "games_played", "wins", "losses", "ot_losses",
@@ -252,7 +251,7 @@ def goalie_season_stats(goalies: DataFrame, games: DataFrame) -> DataFrame:
 
 def game_results(games: DataFrame, teams: DataFrame, media_meta: DataFrame) -> DataFrame:
     """Game results with both team names and any linked media metadata."""
-    names = F.broadcast(teams.select("team_abbrev", "full_name"))
+    names = teams.select("team_abbrev", "full_name")
     home = names.select(F.col("team_abbrev").alias("home_team"), F.col("full_name").alias("home_name"))
     away = names.select(F.col("team_abbrev").alias("away_team"), F.col("full_name").alias("away_name"))
     meta = media_meta.filter(F.col("game_id").isNotNull()).select(

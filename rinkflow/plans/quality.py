@@ -14,7 +14,7 @@ ALLOWED_GAME_STATES = ("FUT", "LIVE", "CRIT", "OFF", "FINAL", "F")
 
 def check_constraints(detail: DataFrame, teams: DataFrame) -> DataFrame:
     """Violations per rule on the landed detail table, 0 when none."""
-    known = F.broadcast(teams.select("team_abbrev").distinct())
+    known = teams.select("team_abbrev").distinct()
     d = (detail.select("game_id", "game_date", "season", "game_type", "game_state", "home_team", "away_team",
                        "home_score", "away_score")
          .join(known.select(F.col("team_abbrev").alias("home_team"), F.lit(True).alias("home_known")),
