@@ -2,7 +2,8 @@
 
 A text compresses best beside text of its own language. Each language gets a
 raw-content zstandard dictionary made of sample texts; a document is encoded
-once with every dictionary, and the smallest encoding names its language.
+with every dictionary, and the smallest encoding names its language. Texts are
+encoded in pieces, as a dictionary only helps near the start of an encoding.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Lower-case ASCII letters and all bytes of longer characters stay; the rest becomes spaces.
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
+#: Bytes encoded at a time; each piece starts from the dictionary again.
+PIECE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ def detect_language(text: Column, model: LanguageModel, min_margin: float = 0.00
     """Struct column of ``lang``, ``score``, ``margin`` and ``accepted`` for whole texts.
 
     ``margin`` is the share by which the best encoding is smaller than the
-    runner-up; a document is accepted from ``min_margin`` up (always, where
+    runner-up, over all pieces of the text, so it does not shrink as texts
+    grow; a document is accepted from ``min_margin`` up (always, where
     the model knows one language only). ``score`` weighs each language by 2 to
     the power of minus its extra bytes. Null texts and texts without a letter
     are ``und`` with score and margin 0 and are not accepted. Equal sizes go
@@ -88,7 +92,8 @@ def detect_language(text: Column, model: LanguageModel, min_margin: float = 0.00
             if not value or not encoders or not any(map(str.isalpha, value)):
                 return UNKNOWN, 0.0, 0.0, False
             words = plain(value)
-            sizes = [len(e.compress(words)) for e in encoders]
+            pieces = [words[i:i + PIECE] for i in range(0, len(words), PIECE)] or [words]
+            sizes = [sum(len(e.compress(p)) for p in pieces) for e in encoders]
             best, *rest = sorted(sizes)
             margin = (rest[0] - best) / rest[0] if rest else 1.0
             score = 1 / sum(2.0 ** -min(s - best, 1000) for s in sizes)
