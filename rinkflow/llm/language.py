@@ -41,12 +41,17 @@ def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang", diction
 
     The sample is bounded: per language about four times ``dictionary_bytes``
     of distinct excerpts of at most ``excerpt_chars``, picked by a hash of the
-    text, so runs over the same rows learn the same model. Rows without text
-    or language are ignored; with no others the model knows no language.
+    text, so runs over the same rows learn the same model. The hash also says
+    where in its text an excerpt starts, so shared openings weigh no more than
+    the rest. Rows without text or language are ignored; with no others the
+    model knows no language.
     """
-    rows = df.select(F.col(lang).alias("lang"), F.substring(text, 1, excerpt_chars).alias("text")).where(
-        "lang is not null and text is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1) + 1
+    rows = df.select(F.col(lang).alias("lang"), F.substring(F.col(text), start.cast("int"), F.lit(excerpt_chars)).alias(
+        "text")).where("lang is not null and text is not null")
+    distinct = rows.groupBy("lang", F.xxhash64("text").alias("place")).agg(
+        F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
+    sizes = distinct.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("size").alias("size")).collect()
     if not sizes:
         return LanguageModel({})
     share = F.create_map(*[F.lit(x) for r in sizes
