@@ -1,7 +1,7 @@
 """Credentials left in documents.
 
-Private keys, values after a bearer or command-line name and runs of key-like
-characters are candidates. A random forest, trained on
+Private keys, values given to a credential's name, keys in issued formats and
+runs of key-like characters are candidates. A random forest, trained on
 labelled findings, tells credentials from account numbers, ids and odd words
 by the candidate's make-up, the words around it and the path it was found on.
 All steps are Spark's own functions and models.
@@ -32,10 +32,10 @@ VALUE = (r"(?:(?<=\")[^\"\r\n]+?(?=\\?\")|(?<=')[^'\r\n]+?(?=\\?')|[^\s\"'](?:\S
 #: 16 or more letters, digits, +, /, _ or -, with a digit among them, that are not themselves a credential's name.
 RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
        rf"(?!(?<={NAME})[\"']?[ \t]*[=:]|(?<=--[A-Za-z0-9-]{{1,40}})(?<={NAME})[ \t])")
-#: Private keys, values after a bearer or command-line name, and key-like runs.
+#: Private keys, values given to a credential's name, issued formats and key-like runs.
 CANDIDATE = (rf"{KEY_BLOCK}(?:[\s\S]{{1,20000}}?(?=\s*-----END)|(?:\s*+[A-Za-z0-9+/=]{{40,}}+)++)"
-             rf"|{NAME}(?<=--[A-Za-z0-9-]{{1,40}})[ \t]++[\"']?+{VALUE}"
-             rf"|(?<![A-Za-z])(?i:bearer)[ \t]++{VALUE}|{RUN}")
+             rf"|{NAME}(?:{ASSIGNS}|(?<=--[A-Za-z0-9-]{{1,40}})[ \t]++[\"']?+){VALUE}"
+             rf"|(?<![A-Za-z])(?i:bearer)[ \t]++{VALUE}|{ISSUED}|{RUN}")
 #: The part of a match that introduces the candidate.
 LEAD = rf"^(?:{KEY_BLOCK}\s*+|{NAME}(?:{ASSIGNS}|[ \t]++[\"']?+)|(?i:bearer)[ \t]++)"
 #: A name for a credential that is assigned or given right before the candidate.
