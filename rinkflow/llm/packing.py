@@ -58,7 +58,9 @@ def worth_merging(filled: np.ndarray, room: int, slack: int, fan_in: int) -> np.
     join another. So at most ``fan_in`` of them meet in the next task, and of
     longer bins of one length no more than that many can be wanted there. A
     task thus passes on at most ``room / 2 * fan_in`` bins, however large its
-    input, and loses no join."""
+    input. Bins held back do not return: where one merge uses up those passed on,
+    a half-empty bin from another branch may miss a partner further up. That
+    costs at most about one extra sequence for every ``fan_in`` parts."""
     seen = pd.Series(filled).groupby(filled).cumcount().to_numpy()
     return (filled < room - slack) & ((2 * filled <= room) | (seen < fan_in))
 
