@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm import (language, near_vectors, nearest, packing, quality, secret_scan, sentence_pieces, simhash,
-                          token_scan, url_filter)
+from rinkflow.llm import (language, near_vectors, nearest, packing, prefix_trie, quality, secret_scan, sentence_pieces,
+                          simhash, token_scan, url_filter)
 from rinkflow.llm.tables import kept, read
 from rinkflow.session import run_dir
 
@@ -95,3 +98,35 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = read(spark, root, "embeddings").where(fine).select(F.col("vec_id").alias("id"), whole.alias("vector"))
     found = nearest.largest_products(rows, rows.where("id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversation openings, with a digest of the conversations that end at each node.
+
+    It covers their ids in ascending order, joined by commas."""
+    trie = prefix_trie.build_trie(turns, conversations)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, state = None, None
+        pack = lambda: pa.RecordBatch.from_pydict({
+            "conv_id": [node[0]], "depth": pa.array([node[1]], pa.int32()), "ends_sha256": [state.hexdigest()]})
+        for batch in batches:
+            done = []
+            for conv, depth, ids in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "depth", "conv_ids"))):
+                if (conv, depth) == node:
+                    state.update(b",")
+                else:
+                    if node:
+                        done.append(pack())
+                    node, state = (conv, depth), hashlib.sha256()
+                state.update(",".join(map(str, ids)).encode())
+            if done:
+                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+        if node:
+            yield pack()
+
+    # A node's parts arrive in order and are digested one after the other, however many there are.
+    ends = trie.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "part").mapInArrow(
+        digest, "conv_id long, depth int, ends_sha256 string")
+    return trie.nodes.join(ends, ["conv_id", "depth"], "left").withColumn(
+        "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))).withColumn("depth", F.col("depth").cast("long"))
