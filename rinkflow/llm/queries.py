@@ -7,11 +7,11 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm import (language, near_vectors, nearest, packing, prefix_trie, quality, secret_scan, sentence_pieces,
-                          simhash, token_scan, url_filter)
+from rinkflow.llm import (hard_negatives, language, near_vectors, nearest, packing, prefix_trie, quality,
+                          secret_scan, sentence_pieces, simhash, token_scan, url_filter)
 from rinkflow.llm.tables import kept, read
 from rinkflow.session import run_dir
 
@@ -91,11 +91,19 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
                         F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
 
 
+def finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def in_steps(vector: str, steps: int) -> Column:
+    """Components as whole numbers of steps, ``steps`` of them making 1."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best other vectors for each hundredth one, by inner product in 1,024ths."""
-    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    rows = read(spark, root, "embeddings").where(fine).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    rows = read(spark, root, "embeddings").where(finite("embedding")).select(
+        F.col("vec_id").alias("id"), in_steps("embedding", 1024).alias("vector"))
     found = nearest.largest_products(rows, rows.where("id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -130,3 +138,10 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         digest, "conv_id long, depth int, ends_sha256 string")
     return trie.nodes.join(ends, ["conv_id", "depth"], "left").withColumn(
         "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))).withColumn("depth", F.col("depth").cast("long"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector."""
+    rows = embeddings.where(finite("embedding")).select(
+        F.col("vec_id").alias("id"), "label", in_steps("embedding", 256).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0)
