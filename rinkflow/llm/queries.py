@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.llm import (hard_negatives, language, near_vectors, nearest, packing, prefix_trie, quality,
-                          secret_scan, sentence_pieces, simhash, token_scan, url_filter)
+                          repeated_passages, secret_scan, sentence_pieces, simhash, token_scan, url_filter)
 from rinkflow.llm.tables import kept, read
 from rinkflow.session import run_dir
 
@@ -145,3 +145,9 @@ def mined_negatives(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.where(finite("embedding")).select(
         F.col("vec_id").alias("id"), "label", in_steps("embedding", 256).alias("vector"))
     return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Documents less the passages of 13 and more words that earlier ones hold, as a digest."""
+    found = repeated_passages.remove_repeats(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
