@@ -179,15 +179,16 @@ GOAL_COLUMNS = ["game_id", "event_id", "period", "time_in_period", "team_abbrev"
                 "highlight_url"]
 
 
-def silver_penalties(detail: DataFrame, games: DataFrame | None) -> DataFrame:
-    """One row per penalty (a multiset: identical penalties stay separate).
-    Periods without penalties give no row."""
+def penalty_rows(detail: DataFrame, games: DataFrame | None) -> DataFrame:
+    """One row per penalty with its ``position`` in the summary, counted from 0
+    over all periods. Periods without penalties give no row."""
     d = _known(detail, games).select("game_id", F.col("landing").alias("v"))
-    periods = d.select("game_id", F.explode(J.get_array("v", "$.summary.penalties")).alias("per"))
-    pens = periods.select("game_id", J.get_int("per", "$.periodDescriptor.number").alias("period"),
-                          F.explode(J.get_array("per", "$.penalties")).alias("p"))
+    listed = F.flatten(F.transform(J.get_array_or_empty("v", "$.summary.penalties"), lambda per: F.transform(
+        J.get_array_or_empty(per, "$.penalties"),
+        lambda p: F.struct(J.get_int(per, "$.periodDescriptor.number").alias("period"), p.alias("p")))))
+    pens = d.select("game_id", F.posexplode(listed).alias("position", "x")).select("game_id", "position", "x.*")
     return pens.select(
-        "game_id", "period",
+        "game_id", "position", "period",
         J.get_str("p", "$.timeInPeriod").alias("time_in_period"),
         J.get_str("p", "$.teamAbbrev.default").alias("team_abbrev"),
         J.get_str("p", "$.type").alias("penalty_type"),
@@ -202,6 +203,11 @@ def silver_penalties(detail: DataFrame, games: DataFrame | None) -> DataFrame:
     )
 
 
+def silver_penalties(detail: DataFrame, games: DataFrame | None) -> DataFrame:
+    """One row per penalty (a multiset: identical penalties stay separate)."""
+    return penalty_rows(detail, games).drop("position")
+
+
 def star_rows(detail: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Three-star elements of summary documents, in document order, with the
     ``carry`` columns of their game row."""

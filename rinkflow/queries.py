@@ -19,6 +19,7 @@ from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
 from rinkflow.plans import feeds, fingerprints, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
+from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Refresh
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
 from rinkflow.sources.bronze import Bronze
@@ -609,14 +610,50 @@ def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "run int, table_name string, rows bigint")
 
 
-def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold tables after the two incremental runs of refresh_silver."""
+#: When the runs take place; each gets what was fetched before.
+REFRESH_RUNS = [dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 1), dt.datetime(2026, 1, 9)]
+REFRESHED = ("landing_docs", "boxscore_docs", "media_pages", "global_feed_pages")
+
+
+def _refreshed(spark: SparkSession, root: str, fails_at: tuple[int, str] | None = None) -> Refresh:
+    """Bronze, silver and gold in a fresh folder after three runs, one of which may break off at a table."""
     h = _h(spark, root)
-    wh = incremental.Warehouse(spark, run_dir(spark, "warehouse"))
-    sources = {"detail": h.detail.checkpoint()}
-    for upto in (REFRESH_SPLIT, None):
-        incremental.refresh_run(wh, sources, h.teams, upto, upto or dt.datetime(2026, 1, 8))
-    return wh.table("gold_team_seasons").read()
+
+    def stop(run: int, table: str) -> None:
+        if (run, table) == fails_at:
+            raise InterruptedError(f"run {run} was stopped at {table}")
+
+    tables = Refresh(spark, run_dir(spark, "refresh"), h.teams, stop)
+    fetched, last = F.col("fetched_at"), len(REFRESH_RUNS) - 1
+    for i, at in enumerate(REFRESH_RUNS):
+        arrived = (F.lit(i == 0) | (fetched >= utc_time(REFRESH_RUNS[i - 1]))) & (F.lit(i == last) | (fetched < utc_time(at)))
+        try:
+            tables.run(i + 1, {name: h.raw(name).where(arrived) for name in REFRESHED}, at)
+        except InterruptedError:  # the next run takes over
+            pass
+    return tables
+
+
+def refresh_runs_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each of three incremental runs changed in every silver and gold table."""
+    return _refreshed(spark, root).log().select(
+        "run", "table_name", "rows_before", F.col("rows_inserted").alias("inserted"), F.col("rows_updated").alias("updated"), "rows_after")
+
+
+def recover_failed_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Drill: the second of three runs breaks off midway and the third makes up for it; the log of all tables tried."""
+    return _refreshed(spark, root, fails_at=(2, "silver_skater_stats")).log().select(
+        "run", "table_name", "status", "rows_inserted", "rows_updated", "message")
+
+
+def silver_row_stamps(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate id, first load and last change of every silver row after three runs."""
+    return _refreshed(spark, root).changed_rows(list(SILVER_KEYS))
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Games, player-seasons and team-seasons that the last of three runs inserted or changed in gold."""
+    return _refreshed(spark, root).changed_rows(list(GOLD_KEYS), since=REFRESH_RUNS[-1])
 
 
 def _detail_stream(spark: SparkSession, root: str) -> streaming_ingest.DetailIngest:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkflow.functions import json as J
 from rinkflow.operators.relational import pick_per_key, union_all
 from rinkflow.operators.state import read_if_present
 from rinkflow.sources import landing
@@ -59,12 +60,18 @@ class Bronze:
         stored = self._pages(name)
         return None if stored is None else stored.where("game_count > 0")
 
+    def feed_fetches(self) -> DataFrame | None:
+        """Every readable fetch of the global feed, also those that later ones replace in its table."""
+        return self._read("feed")
+
     def quarantine(self) -> DataFrame | None:
         """Every rejected fetch with its reason and payload."""
         return self._read("rejects")
 
     def load(self, run: int, raw: dict[str, DataFrame]) -> None:
-        """Land the fetches in ``raw``, given by the names of the raw tables, as run number ``run``."""
+        """Land the fetches in ``raw``, given by the names of the raw tables, as run number ``run``.
+
+        Page tables that are not in ``raw`` are left out; a folder holds the same tables in every run."""
         log = self.runs()
         if not log.where(F.col("run") == run).isEmpty():
             return
@@ -76,9 +83,14 @@ class Bronze:
         inserted = self.spark.read.parquet(f"{folder}/detail").count()
         changes = {"detail": (["landing_docs", "boxscore_docs"], inserted, 0, 0)}
         for name, (source, keys, _, land) in PAGE_TABLES.items():
+            if source not in raw:
+                continue
             stored = self._pages(name)
             land(raw[source], stored, keep_empty=True).write.parquet(f"{folder}/{name}")
             changes[name] = ([source], *self._changes(self.spark.read.parquet(f"{folder}/{name}"), stored, keys))
+        if "global_feed_pages" in raw:
+            readable = J.with_parsed(raw["global_feed_pages"], "payload").where(landing.page_rejection(None, "v").isNull())
+            readable.drop("v").withColumn("loaded_at", F.col("fetched_at")).write.parquet(f"{folder}/feed")
         rows = []
         for name, (sources, new, replaced, removed) in changes.items():
             had = before.get(name, 0)
@@ -90,7 +102,7 @@ class Bronze:
         found = [landing.rejects(raw[s], s, "fetch_id", landing.detail_rejection(None, "v"))
                  for s in ("landing_docs", "boxscore_docs")]
         found += [landing.rejects(raw[s], s, "page_id", landing.page_rejection(items, "v"))
-                  for s, _, items, _ in PAGE_TABLES.values()]
+                  for s, _, items, _ in PAGE_TABLES.values() if s in raw]
         union_all(found).write.parquet(path)
         return {r["source"]: r["count"] for r in self.spark.read.parquet(path).groupBy("source").count().collect()}
 
