@@ -21,10 +21,14 @@ def _c(col: ColumnOrName) -> Column:
 def parse(text: ColumnOrName) -> Column:
     """JSON text to Variant; NULL when the text is NULL or not JSON.
 
-    Spark's parser stops after the first value. Wrapped as a member, a value
-    with text behind it is no longer JSON and gives NULL."""
-    wrapped = F.concat(F.lit('[{"v":'), _c(text), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", "variant")
+    Spark's parser stops after the first value, whatever follows. So the text is
+    parsed as the first of two elements, the second being its own hash. Text
+    that does not end with its first value moves or hides the second one."""
+    mark = F.xxhash64(_c(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    checked = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(checked, F.lit(0))
 
 
 def with_parsed(df, text_col: str, out_col: str = "v"):

@@ -23,6 +23,7 @@ def at(run):
 
 @pytest.mark.parametrize("text,valid", [
     ('{"a":1} junk', False), ('{"a":1}}', False), ("[1]]", False), ("1,2", False), ("", False), (None, False), ('{"a"', False),
+    ('{"id":5},"x":1', False), ('{}},{"x":{}', False), ('{"a":1},"v":{"a":2}', False), ("1] junk", False), ("1,2] junk", False),
     ('{"a":1,"a":2}', True), ("null", True), (" [1, 2] ", True), ('"x"', True)])
 def test_only_whole_texts_are_json(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(J.parse("t").isNotNull().alias("ok"))
