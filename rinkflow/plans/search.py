@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from rinkflow.functions.text import season_label
 from rinkflow.functions.vectors import embed, mean_vector
-from rinkflow.operators.vector_search import contains_matches, empty_frame, grid_apply, unit_rows, vector_top_k
+from rinkflow.operators.substring_index import join_containing, texts_containing
+from rinkflow.operators.vector_search import empty_frame, grid_apply, unit_rows, vector_top_k
 from rinkflow.plans.gold import period_type
 from rinkflow.plans.narrative import game_topics, player_topics, team_topics
 
@@ -169,6 +170,18 @@ def mean_vector_by_player(players_corpus: DataFrame) -> DataFrame:
                                                                                     "vector")
 
 
+def player_name_search(asks: DataFrame, players: DataFrame, seasons: DataFrame, index: DataFrame) -> DataFrame:
+    """All players whose full name contains a request's player name, namesakes apart.
+
+    ``seasons`` holds (player_id, season) of every line; ``index`` is that of the full names."""
+    named = asks.where("player_name is not null").select("ask_id", "player_name")
+    span = seasons.where("season is not null").groupBy("player_id").agg(
+        F.count_distinct("season").cast("int").alias("seasons"), F.min("season").alias("first_season"), F.max("season").alias("last_season"))
+    found = named.join(texts_containing(named, "player_name", index).withColumnRenamed("text", "full_name"), "player_name")
+    return found.join(players.select("player_id", "full_name", "position"), "full_name").join(span, "player_id", "left").select(
+        "ask_id", "player_id", "full_name", "position", F.coalesce("seasons", F.lit(0)).alias("seasons"), "first_season", "last_season")
+
+
 def find_similar_players(asks: DataFrame, players_corpus: DataFrame) -> DataFrame:
     """Players most like a named one.
 
@@ -181,9 +194,8 @@ def find_similar_players(asks: DataFrame, players_corpus: DataFrame) -> DataFram
     req = _target(asks, "similar").filter(F.col("player_name").isNotNull()).select(
         "ask_id", "player_name", "same_position_only", "top_k")
     keys = ["player_id", "season"]
-    matches = contains_matches(req, players_corpus, keys, probe_key="ask_id", needle_col="player_name",
-                               hay_col="full_name")
-    m = matches.join(players_corpus.select(*keys, "position_code", "vector"), keys)
+    m = join_containing(req.select("ask_id", "player_name"), "player_name",
+                        players_corpus.select("full_name", "position_code", "vector"), "full_name")
     probe = mean_vector(m, ["ask_id"], out_col="vector").join(
         m.groupBy("ask_id").agg(F.max("position_code").alias("probe_position")), "ask_id")
     probes = req.join(probe, "ask_id")

@@ -17,6 +17,7 @@ from rinkflow.functions.vectors import HashingEncoder, embed
 from rinkflow.operators import ivf
 from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
+from rinkflow.operators.substring_index import index_texts
 from rinkflow.plans import feeds, fingerprints, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
 from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Refresh
@@ -562,6 +563,16 @@ def build_search_tables(spark: SparkSession, root: str) -> DataFrame:
     return union_all(counts)
 
 
+def player_name_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every player that a request's part of a name can mean, from a stored index of names."""
+    h = _h(spark, root)
+    path = run_dir(spark, "name-index")
+    index_texts(h.players, "full_name").repartition("run").sortWithinPartitions("run").write.parquet(path)
+    lines = h.skaters.select("game_id", "player_id").union(h.goalies.select("game_id", "player_id"))
+    seasons = lines.join(h.games.select("game_id", "season"), "game_id").select("player_id", "season")
+    return search.player_name_search(h.raw("search_asks"), h.players, seasons, spark.read.parquet(path))
+
+
 N_LISTS = 16
 N_PROBE = 8
 
