@@ -18,6 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None where there is no such path. Other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:

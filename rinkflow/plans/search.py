@@ -115,6 +115,12 @@ PLAYER_FILTERS = ["positions", "min_points", "max_points", "min_games", "seasons
 PLAYER_FILTER_COLUMNS = ["position_code", "points", "games_played", "season"]
 
 
+#: Per target of a request: the corpus, its key, and the filters of a stored index.
+INDEXED = {"games": ("game_corpus", ["game_id"], (GAME_FILTERS, GAME_FILTER_COLUMNS, game_row_filter)),
+           "players": ("player_corpus", ["player_id", "season"], (PLAYER_FILTERS, PLAYER_FILTER_COLUMNS, player_row_filter)),
+           "teams": ("team_corpus", ["team_abbrev", "season"], ())}
+
+
 def _target(asks: DataFrame, target: str) -> DataFrame:
     return asks.filter(F.col("target") == target)
 

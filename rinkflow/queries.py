@@ -17,6 +17,7 @@ from rinkflow.functions.vectors import HashingEncoder, embed
 from rinkflow.operators import ivf
 from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
+from rinkflow.operators.stored_index import VectorIndex
 from rinkflow.operators.substring_index import index_texts
 from rinkflow.plans import feeds, fingerprints, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
 from rinkflow.plans.model import Hockey
@@ -595,6 +596,28 @@ def approx_search_games(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("ask_id", "rank", "game_id", F.round("distance", 4).alias("distance"))
 
 
+INDEX_BUILT = dt.datetime(2025, 12, 1)
+
+
+def search_stored_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """All game, player and team requests, answered from three stored indexes.
+
+    They are built from what was fetched by an earlier date; rows that are new or
+    changed since then join them before the search."""
+    cut = F.col("fetched_at") < utc_time(INDEX_BUILT)
+    then = Hockey(spark, root, checkpoint=True, raw_where={"landing_docs": cut, "boxscore_docs": cut})
+    now, path, found = _h(spark, root), run_dir(spark, "vector-indexes"), []
+    for target, (corpus, keys, filters) in search.INDEXED.items():
+        asks = search.ask_vectors(now.raw("search_asks").where(F.col("target") == target))
+        index = VectorIndex(spark, f"{path}/{target}", keys, *filters)
+        index.build(getattr(then, corpus), asks, INDEX_BUILT, accuracy=0.97)
+        index.add(getattr(now, corpus), REFRESH_RUNS[-1])
+        found.append(index.search(asks).select(
+            "ask_id", F.lit(target).alias("target"), "rank", F.concat_ws(":", *[F.col(k).cast("string") for k in keys]).alias("entity_key"),
+            F.round("distance", 4).alias("distance")))
+    return union_all(found)
+
+
 # ---- incremental and streaming -------------------------------------------------
 
 REFRESH_SPLIT = dt.datetime(2025, 1, 1)
