@@ -12,6 +12,8 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that does not stand alone before a word.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
+#: White space by the split pattern, in runs long enough to exhaust its matcher.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def load_encoding(content: bytes) -> tiktoken.Encoding:
@@ -45,7 +47,7 @@ class WordEncoder(dict):
         self.special = tuple(self.encoding.special_tokens_set) if special else ()
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("I", self.encoding.encode_ordinary(word)).tobytes()
+        packed = self.whole(word)
         if len(word) <= 64:
             self[word] = packed
         return packed
@@ -56,8 +58,26 @@ class WordEncoder(dict):
         if len(self) > self.LIMIT:
             self.clear()
         if any(s in text for s in self.special):
-            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+            parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
+            return b"".join(array("I", [self.encoding.encode_single_token(p)]).tobytes() if i % 2 else self.plain(p)
+                            for i, p in enumerate(parts))
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
+        if not text:
+            return b""
         if text[0] == " " or LOOSE_SPACE.search(text):
-            return array("I", self.encoding.encode_ordinary(text)).tobytes()
+            return self.whole(text)
         first, *rest = text.split(" ")
         return self[first] + b"".join(map(self.__getitem__, map(" ".__add__, rest)))
+
+    def whole(self, text: str) -> bytes:
+        ids, at = array("I"), 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The pattern takes a run as one piece, but leaves its last character to the word behind it.
+            stop = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode_ordinary(text[at:run.start()]))
+            ids.extend(self.encoding._encode_single_piece(text[run.start():stop]))
+            at = stop
+        ids.extend(self.encoding.encode_ordinary(text[at:]))
+        return ids.tobytes()

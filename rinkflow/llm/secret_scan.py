@@ -33,7 +33,7 @@ VALUE = (r"(?:(?<=\")[^\"\r\n]+?(?=\\?\")|(?<=')[^'\r\n]+?(?=\\?')|[^\s\"'](?:\S
 RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
        rf"(?!(?<={NAME})[\"']?[ \t]*[=:]|(?<=--[A-Za-z0-9-]{{1,40}})(?<={NAME})[ \t])")
 #: Private keys, values given to a credential's name, issued formats and key-like runs.
-CANDIDATE = (rf"{KEY_BLOCK}(?:[\s\S]{{1,20000}}?(?=\s*-----END)|(?:\s*+[A-Za-z0-9+/=]{{40,}}+)++)"
+CANDIDATE = (rf"{KEY_BLOCK}(?:(?:[^-\s]++|-(?!----)|\s++(?!-----END))++(?=\s*+-----END)|(?:\s*+[A-Za-z0-9+/=]{{40,}}+)++)"
              rf"|{NAME}(?:{ASSIGNS}|(?<=--[A-Za-z0-9-]{{1,40}})[ \t]++[\"']?+){VALUE}"
              rf"|(?<![A-Za-z])(?i:bearer)[ \t]++{VALUE}|{ISSUED}|{RUN}")
 #: The part of a match that introduces the candidate.
@@ -147,8 +147,8 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
 
     ``labelled`` holds reviewed findings (candidate, before, after, path,
     secret 0/1). Without it, the corpus's own findings that need no judgement
-    are the labels and keep their verdict. Repeated rows are scanned like any other; null and empty
-    texts have no candidates; null paths count as empty.
+    are the labels; the forest judges them, too. Repeated rows are scanned like any
+    other; null and empty texts have no candidates; null paths count as empty.
     """
     found = kept(candidates(docs, key, text, path), "candidates")
     dictionary = common_words(found)
@@ -158,8 +158,6 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
     else:
         labels = with_traits(labelled, dictionary)
     scored, probability = chance(fit_forest(labels), traits)
-    if labelled is None:
-        probability = F.coalesce(known_verdict(), probability)
     return scored.select(F.col("key").alias(key), "nth", "candidate", "before", "after",
                          probability.alias("probability"), (probability >= threshold).alias("secret"))
 
@@ -176,9 +174,11 @@ def redact(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text: str
     secrets = findings.where("secret").groupBy(F.col(key).alias("secret_key")).agg(
         F.collect_set(F.struct("nth", "candidate")).alias("places"),
         F.reverse(F.array_sort(F.collect_set(distinct))).alias("secrets"))
-    masked = F.array_join(F.transform(split_matches(F.col(text)), lambda p, i: F.concat(
+    masked = F.array_join(F.transform(split_matches(F.col("doc")[text]), lambda p, i: F.concat(
         p["gap"], F.coalesce(p["lead"], F.lit("")), F.when(F.array_contains("places", F.struct(
             i.alias("nth"), p["candidate"].alias("candidate"))), F.lit(mask)).otherwise(F.coalesce(p["candidate"], F.lit(""))))), "")
     clean = F.aggregate("secrets", masked, lambda t, s: F.replace(t, s["candidate"], F.lit(mask)))
-    joined = docs.join(secrets, docs[key].eqNullSafe(secrets["secret_key"]), "left")
-    return joined.withColumn(text, F.when(F.col("secrets").isNull(), F.col(text)).otherwise(clean)).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"))
+    joined = rows.join(secrets, F.col("doc")[key].eqNullSafe(F.col("secret_key")), "left")
+    new = F.when(F.col("secrets").isNull(), F.col("doc")[text]).otherwise(clean)
+    return joined.select(F.col("doc").withField(text, new).alias("doc")).select("doc.*")
