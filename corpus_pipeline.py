@@ -4,7 +4,9 @@ Each stage takes (spark, docs, folder of tables) and returns a DataFrame; its
 result is written to the shared folder and read again as the next stage's
 documents. All stages but the last return the columns of documents. Rows that
 share a doc_id count as one document and stay or go together; rows without a
-doc_id are never dropped by quality or duplicates.
+doc_id are never dropped by quality or duplicates. Null and empty texts have no
+language and go with the first stage. Other columns of documents come through
+whatever their names; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -18,10 +20,14 @@ from rinkflow.llm.tables import kept, read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or too close a call."""
+    """Drop documents whose language cannot be told: no letters, or too close a call.
+
+    Without a single labelled document nothing could be told, which is an error."""
     model = language.fit_languages(docs)
-    found = docs.withColumn("detected_language", language.detect_language(F.col("text"), model))
-    return found.where("detected_language.accepted").select(docs.columns)
+    if not model.dictionaries and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language to learn from")
+    found = docs.select(F.struct("*").alias("doc"), language.detect_language(F.col("text"), model).alias("found"))
+    return found.where("found.accepted").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
