@@ -77,18 +77,22 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def prior_weight(sites: DataFrame) -> float:
+def prior_weight(sites: DataFrame, parent: tuple[str, ...] = ()) -> float:
     """How many documents the prior counts for, from (n, total, squares) per site.
 
-    It is the variance within sites over that between them, both by moments:
-    the more alike sites are, the more each is drawn to the mean."""
-    s = sites.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum("total").alias("total"),
-                  F.sum("squares").alias("squares"), F.sum(F.col("total") ** 2 / F.col("n")).alias("explained"),
-                  F.sum(F.col("n") ** 2).alias("n2")).first()
-    if not s["k"] or s["n"] <= s["k"] or s["k"] < 2:
+    It is the variance within sites over that between the sites of one
+    ``parent`` (the whole corpus if none is named), both by moments: the more
+    alike such sites are, the more each is drawn to their common mean."""
+    n, total = F.col("n"), F.col("total")
+    s = sites.groupBy(*parent).agg(
+        F.count("*").alias("k"), F.sum(n).alias("n"), F.sum(total).alias("total"), F.sum("squares").alias("squares"),
+        F.sum(total ** 2 / n).alias("explained"), F.sum(n ** 2).alias("n2")).agg(
+        F.sum("k").alias("k"), F.count_if(F.col("k") > 0).alias("parents"), F.sum("n").alias("n"), F.sum("squares").alias("squares"),
+        F.sum("explained").alias("explained"), F.sum(total ** 2 / n).alias("common"), F.sum(F.col("n2") / n).alias("n2")).first()
+    if not s["k"] or s["n"] <= s["k"] or s["k"] <= s["parents"]:
         return 1e6
     within = max(1e-9, (s["squares"] - s["explained"]) / (s["n"] - s["k"]))
-    between = (s["explained"] - s["total"] ** 2 / s["n"] - (s["k"] - 1) * within) / (s["n"] - s["n2"] / s["n"])
+    between = (s["explained"] - s["common"] - (s["k"] - s["parents"]) * within) / (s["n"] - s["n2"])
     return min(1e6, within / max(between, 1e-9))
 
 
@@ -112,7 +116,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
     whole = hosts.agg(F.sum("total") / F.sum("n")).first()[0]
     mean = 0.5 if whole is None else float(whole)
-    by_host, by_path = prior_weight(hosts), prior_weight(paths)
+    by_host, by_path = prior_weight(hosts), prior_weight(paths, ("host",))
     sites = paths.alias("p").join(hosts.alias("h"), F.col("p.host").eqNullSafe(F.col("h.host"))).select(
         F.col("p.host").alias("site_host"), F.col("p.path").alias("site_path"), F.col("p.n").alias("n"),
         F.col("p.total").alias("total"), F.col("h.n").alias("host_n"), F.col("h.total").alias("host_total"))

@@ -40,10 +40,10 @@ def test_vector_links_of_an_empty_table(spark):
     assert sorted(map(tuple, near_vectors.link_vectors(only_bad).collect())) == [(1, 0, 1), (2, 0, 2)]
 
 
-@pytest.mark.parametrize("shard,block", [(8192, 2048), (50, 7)])
-def test_largest_products_equal_brute_force(spark, shard, block):
+@pytest.mark.parametrize("shard,block,size", [(8192, 2048, 9), (50, 7, 9), (50, 7, 10 ** 9)])
+def test_largest_products_equal_brute_force(spark, shard, block, size):
     rng = np.random.default_rng(2)
-    data = rng.integers(-9, 9, size=(400, 6))
+    data = rng.integers(-size, size, size=(400, 6))
     data[100:160] = data[5]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)] + [(1000, None), (1001, [None] * 6)],
                                  "id long, vector array<long>")
