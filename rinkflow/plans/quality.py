@@ -112,8 +112,8 @@ def json_type(kind: Column) -> Column:
             .otherwise("double"))
 
 
-def json_path_inventory(docs: DataFrame) -> DataFrame:
-    """Every path with its JSON type, values seen and documents holding it.
+def json_nodes(docs: DataFrame) -> DataFrame:
+    """Every value in the documents with its path, JSON type and Variant ``v``.
 
     Documents are walked level by level: each level's objects and arrays are
     expanded with ``variant_explode`` into the next level. Each level is
@@ -126,21 +126,52 @@ def json_path_inventory(docs: DataFrame) -> DataFrame:
     while True:
         typed = level.withColumn("kind", F.schema_of_variant("v")).withColumn("json_type", json_type(F.col("kind")))
         typed = typed.checkpoint()
-        seen.append(typed.select("source", "doc_id", "path", "json_type"))
+        seen.append(typed)
         nested = typed.filter(F.col("json_type").isin("object", "array"))
         if nested.isEmpty():
-            break
+            return union_all(seen)
         ex = nested.select("source", "doc_id", "path", "json_type", "v").lateralJoin(
             spark.tvf.variant_explode(F.col("v").outer()))
         level = ex.select("source", "doc_id",
                           F.when(F.col("json_type") == "object", F.concat("path", F.lit("."), F.col("key")))
                           .otherwise(F.concat("path", F.lit("[*]"))).alias("path"),
                           F.col("value").alias("v"))
-    allnodes = union_all(seen)
-    return allnodes.groupBy("source", "path", "json_type").agg(
+
+
+def json_path_inventory(docs: DataFrame) -> DataFrame:
+    """Every path with its JSON type, values seen and documents holding it."""
+    return json_nodes(docs).groupBy("source", "path", "json_type").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("doc_id").alias("documents"))
 
 
+def same_number(v: Column, kind: Column) -> Column:
+    """A number's text, the same for all ways to write its value (1.0, 1.00 and 1e0)."""
+    text, number = F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
+    plain = F.try_variant_get(v, "$", "decimal(38,18)")
+    text = F.when((kind == "DOUBLE") & (plain.cast("double") == number), plain.cast("string")).otherwise(text)
+    return F.regexp_replace(text, r"\.0*$|(\.\d*[1-9])0+$", "$1")
+
+
+def value_profile(docs: DataFrame) -> DataFrame:
+    """Per path and type of scalar values: their number, a sketch of the
+    different ones and a sample. Profiles of several loads can be merged.
+
+    A sketch leaves out empty strings, so each value gets a mark before it."""
+    nodes = json_nodes(docs).where("json_type in ('string', 'integer', 'double', 'boolean')")
+    text = F.try_variant_get("v", "$", "string")
+    value = F.when(F.col("json_type").isin("integer", "double"), same_number(F.col("v"), F.col("kind"))).otherwise(text)
+    return nodes.select("source", "path", "json_type", F.concat(F.lit("="), value).alias("value"),
+                        F.substring(text, 1, 100).alias("sample")).groupBy("source", "path", "json_type").agg(
+        F.count(F.lit(1)).alias("n_values"), F.hll_sketch_agg("value", 13).alias("sketch"), F.min("sample").alias("sample_value"))
+
+
+def merged_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile from those of several loads, in any order, with the number of different values."""
+    return profiles.groupBy("source", "path", "json_type").agg(
+        F.sum("n_values").alias("n_values"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+        F.min("sample_value").alias("sample_value"))
+
+
 # Field categories by substring of the lower-cased name, checked in this order.
 FIELD_CATEGORIES = [
     ("Identifiers", ("id",)),

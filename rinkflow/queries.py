@@ -19,13 +19,16 @@ from rinkflow.operators.relational import row_counts, union_all
 from rinkflow.operators.state import VersionedTable
 from rinkflow.operators.stored_index import VectorIndex
 from rinkflow.operators.substring_index import index_texts
-from rinkflow.plans import feeds, fingerprints, gold, incremental, logs, maintenance, narrative, quality, search, serving, silver
+from rinkflow.plans import (corrections, feeds, fingerprints, gold, incremental, logs, maintenance, narrative, player_details, quality,
+                            search, serving, silver, standings)
 from rinkflow.plans.model import Hockey
 from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Refresh
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
 from rinkflow.sources.bronze import Bronze
+from rinkflow.sources.files import DocumentFiles
 from rinkflow.streaming import ingest as streaming_ingest
+from rinkflow.streaming.overdue import OverdueWatch
 
 
 def _h(spark: SparkSession, root: str) -> Hockey:
@@ -54,15 +57,20 @@ BRONZE_RUNS = [(None, dt.datetime(2025, 1, 1)), (dt.datetime(2025, 1, 1), dt.dat
                (dt.datetime(2025, 12, 1), None)]
 
 
+def _loads(h: Hockey, tables) -> list[dict[str, DataFrame]]:
+    """What each run gets of the raw tables, by time of fetch."""
+    at = F.col("fetched_at")
+    return [{name: h.raw(name).where((F.lit(start is None) | (at >= utc_time(start))) & (F.lit(end is None) | (at < utc_time(end))))
+             for name in tables} for start, end in BRONZE_RUNS]
+
+
 def bronze_load_runs(spark: SparkSession, root: str) -> DataFrame:
     """Load all raw feeds into lasting bronze tables in three runs by time of
     fetch, and return the run log."""
     h = _h(spark, root)
     tables = Bronze(spark, run_dir(spark, "bronze"))
-    for run, (start, end) in enumerate(BRONZE_RUNS, 1):
-        at = F.col("fetched_at")
-        arrived = (F.lit(start is None) | (at >= utc_time(start))) & (F.lit(end is None) | (at < utc_time(end)))
-        tables.load(run, {name: h.raw(name).where(arrived) for name in PAYLOAD_TABLES})
+    for run, raw in enumerate(_loads(h, PAYLOAD_TABLES), 1):
+        tables.load(run, raw)
     return tables.runs().drop("folder")
 
 
@@ -182,6 +190,23 @@ def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return _h(spark, root).team_seasons
 
 
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League tables of every season with ranks by conference and division."""
+    h = _h(spark, root)
+    return standings.season_standings(h.games, h.goals, h.teams)
+
+
+def player_season_details(spark: SparkSession, root: str) -> DataFrame:
+    """Add ice time, decisive goals and goalkeeping to the stored gold player-seasons, and return what was added."""
+    h = _h(spark, root)
+    table = VersionedTable(spark, f"{run_dir(spark, 'gold')}/gold_player_seasons")
+    table.write(h.player_seasons)
+    details = player_details.player_season_details(
+        table.read(), gold.goalie_season_stats(h.goalies, h.games), h.skaters, h.goalies, h.goals, h.games)
+    table.write(player_details.completed(table.read(), details))
+    return table.read().select(*details.columns)
+
+
 def penalty_summary(spark: SparkSession, root: str) -> DataFrame:
     h = _h(spark, root)
     return gold.penalty_summary(h.penalties, h.games)
@@ -323,6 +348,11 @@ def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
     return placed
 
 
+def player_style_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How much each player's style changed since the season before, and whose changed most."""
+    return fingerprints.style_drift(_fingerprints(_h(spark, root)))
+
+
 def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
     h = _h(spark, root)
     return search.precision_at_k(spark, h.game_corpus, h.player_corpus)
@@ -412,6 +442,17 @@ def json_path_inventory(spark: SparkSession, root: str) -> DataFrame:
     return quality.json_path_inventory(docs)
 
 
+def profile_json_values(spark: SparkSession, root: str) -> DataFrame:
+    """Number of values, of different values and a sample per JSON path of all
+    raw feeds, from the stored profiles of three loads."""
+    out = run_dir(spark, "value-profiles")
+    for load, raw in enumerate(_loads(_h(spark, root), PAYLOAD_TABLES), 1):
+        quality.value_profile(union_all(
+            df.select(F.lit(name).alias("source"), F.col(PAYLOAD_TABLES[name]).alias("doc_id"), "payload")
+            for name, df in raw.items())).write.parquet(f"{out}/load={load}")
+    return quality.merged_profiles(spark.read.parquet(out))
+
+
 def classify_fields(spark: SparkSession, root: str) -> DataFrame:
     return quality.classify_fields(feeds.global_elements(_h(spark, root).raw("global_feed_pages")))
 
@@ -455,6 +496,12 @@ def reload_season(spark: SparkSession, root: str, season: int = 20232024) -> Dat
     return maintenance.reload_games(wh, games, h.raw("landing_docs"), h.raw("boxscore_docs"))
 
 
+def missed_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and rows in which landed games differ from their latest documents, as a worklist for reloading."""
+    h = _h(spark, root)
+    return corrections.missed_corrections(h.raw("landing_docs"), h.raw("boxscore_docs"))
+
+
 MARK_PROCESSED_AT = dt.datetime(2026, 1, 8, 12, 0, 0)
 MARK_PROCESSED_UPTO = dt.datetime(2025, 6, 30, 0, 0, 0)
 
@@ -472,6 +519,14 @@ def stage_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(area).select("kind", "game_id", "document")
 
 
+def staging_files(spark: SparkSession, root: str) -> DataFrame:
+    """Store every document as a file of its own in three runs, and read the files back."""
+    area = DocumentFiles(spark, run_dir(spark, "document-files"))
+    for raw in _loads(_h(spark, root), ("landing_docs", "boxscore_docs", "scoreboard_pages")):
+        area.add(landing.named_documents(raw["landing_docs"], raw["boxscore_docs"], raw["scoreboard_pages"]))
+    return area.read()
+
+
 def load_from_staging(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild landed detail from the staging area, for every finished
     regular-season game on a landed scoreboard, in a fresh folder."""
@@ -719,6 +774,13 @@ def stream_game_index(spark: SparkSession, root: str) -> DataFrame:
     return job.index()
 
 
+def stream_overdue_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Games whose second document came more than a day after the first, or not at all."""
+    watch = OverdueWatch(spark, run_dir(spark, "overdue-stream"))
+    watch.run(root)
+    return watch.overdue()
+
+
 def stream_global_games(spark: SparkSession, root: str) -> DataFrame:
     job = streaming_ingest.GlobalFeedIngest(spark, run_dir(spark, "global-stream"))
     job.run(root)

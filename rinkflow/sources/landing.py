@@ -176,6 +176,19 @@ def stage_documents(landing: DataFrame, boxscore: DataFrame, staged: DataFrame |
     return out
 
 
+def named_documents(landing: DataFrame, boxscore: DataFrame, scoreboards: DataFrame) -> DataFrame:
+    """Documents with the folder (``kind``) and name of the file to keep each in:
+    those of the staging area by game, scoreboard pages by date and page."""
+    games = stage_documents(landing, boxscore).select(
+        "kind", F.concat(F.col("game_id").cast("string"), F.lit(".json")).alias("file_name"), "document")
+    pages = scoreboards.select("game_date", "page_no", "fetched_at", "page_id", "payload").where(
+        page_rejection("$.games").isNull())
+    first = pick_per_key(pages, ["game_date", "page_no"], ["fetched_at", "page_id"], row_id="page_id")
+    return games.unionByName(first.select(
+        F.lit("score").alias("kind"), F.format_string("%s_%s.json", F.col("game_date").cast("string"), F.col("page_no").cast(
+            "string")).alias("file_name"), F.col("payload").alias("document")))
+
+
 def land_staged(staged: DataFrame, games: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Detail rows of the ``games`` (game_id) from staged documents alone. Games in
     ``existing`` and those lacking either document are skipped."""

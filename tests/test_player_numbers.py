@@ -64,3 +64,14 @@ def test_few_different_players_make_few_styles(spark):
 def test_global_rank(spark):
     df = spark.range(1000).selectExpr("(id * 7919) % 1000 as x")
     assert all(r["rank"] == r["x"] + 1 for r in global_rank(df, [df["x"].asc()]).collect())
+
+
+def test_style_drift(spark):
+    rows = [(1, 20212022, [1.0, 0.0]), (1, 20232024, [0.0, 2.0]), (1, None, [5.0, 5.0]), (1, 20242025, [0.0, 1.0]),
+            (2, 20212022, [1.0, 1.0]), (2, 20222023, [-3.0, -3.0]), (3, 20212022, [0.0, 0.0]), (3, 20222023, [1.0, 0.0]),
+            (4, None, [1.0, 0.0]), (4, 20222023, [1.0, 0.0]), (5, 20212022, [2.0, 0.0]), (5, 20222023, [0.0, 1.0])]
+    corpus = spark.createDataFrame([(i, s, "N. Ame", "C", f) for i, s, f in rows],
+                                   "player_id long, season int, full_name string, position_code string, fingerprint array<double>")
+    found = {(r["player_id"], r["season"]): (r["previous_season"], r["drift"], r["drift_rank"]) for r in P.style_drift(corpus).collect()}
+    assert found == {(2, 20222023): (20212022, 2.0, 1), (1, 20232024): (20212022, 1.0, 2), (5, 20222023): (20212022, 1.0, 3),
+                     (1, 20242025): (20232024, 0.0, 4), (3, 20222023): (20212022, None, None)}
