@@ -98,7 +98,7 @@ def cosine_distance(a: Column, b: Column) -> Column:
 
 
 def mean_vector(df: DataFrame, group_cols: list[str], vector_col: str = "vector",
-                out_col: str = "vector", count_col: str | None = None) -> DataFrame:
+                out_col: str = "vector", count_col: str | None = None, dtype: str = "float32") -> DataFrame:
     """Element-wise mean of the vectors of each group, not renormalised.
 
     Uses Spark ML's ``Summarizer`` aggregate, which combines partial sums
@@ -111,7 +111,7 @@ def mean_vector(df: DataFrame, group_cols: list[str], vector_col: str = "vector"
     if count_col:
         aggs.append(F.count(F.lit(1)).cast("int").alias(count_col))
     out = v.groupBy(*group_cols).agg(*aggs)
-    cols = [*group_cols, vector_to_array("_mean", "float32").alias(out_col)]
+    cols = [*group_cols, vector_to_array("_mean", dtype).alias(out_col)]
     if count_col:
         cols.append(count_col)
     return out.select(*cols)

@@ -188,72 +188,71 @@ def player_name_search(asks: DataFrame, players: DataFrame, seasons: DataFrame,
         "ask_id", "player_id", "full_name", "position", F.coalesce("seasons", F.lit(0)).alias("seasons"), "first_season", "last_season")
 
 
+def player_groups(players_corpus: DataFrame) -> DataFrame:
+    """One row per player name and position with the mean of its seasons' unit vectors.
+
+    The mean distance of the seasons to a probe is 1 minus the product of the
+    probe and that mean, so a request meets each group once, however many
+    seasons it has. Seasons without a vector are left out."""
+    group = ["full_name", "position_code"]
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    # exploded, as the length would otherwise be worked out anew for every element
+    rows = players_corpus.select("*", F.explode(F.array(length)).alias("length")).where("length > 0").select(
+        F.struct(*group).alias("group"), "season", "points",
+        F.transform("vector", lambda x: x.cast("double") / F.col("length")).alias("unit"))
+    totals = rows.groupBy("group").agg(F.size(F.collect_set("season")).alias("seasons"),
+                                       F.round(F.avg("points"), 1).alias("avg_points"))
+    return mean_vector(rows, ["group"], "unit", "mean", dtype="float64").join(totals, "group").select(
+        "group.*", "seasons", "avg_points", "mean")
+
+
 def find_similar_players(asks: DataFrame, players_corpus: DataFrame) -> DataFrame:
     """Players most like a named one.
 
     The probe is the mean vector of every season whose name contains the
-    requested text; those seasons are excluded, the rest are scored against
-    the probe and grouped by (name, position), ranked by mean distance.
-    Scores are pre-aggregated per (request, name, position, season) inside
-    each grid cell, so no (request, season) pair list is materialised.
+    requested text; those players are excluded, and the others are ranked by
+    their seasons' mean distance. Of each block of players, at most ``top_k``
+    go on to the final ranking of a request.
     """
     req = _target(asks, "similar").filter(F.col("player_name").isNotNull()).select(
         "ask_id", "player_name", "same_position_only", "top_k")
-    keys = ["player_id", "season"]
     m = join_containing(req.select("ask_id", "player_name"), "player_name",
                         players_corpus.select("full_name", "position_code", "vector"), "full_name")
     probe = mean_vector(m, ["ask_id"], out_col="vector").join(
         m.groupBy("ask_id").agg(F.max("position_code").alias("probe_position")), "ask_id")
     probes = req.join(probe, "ask_id")
-    corpus = players_corpus.select(*keys, "full_name", "position_code", "points", "vector")
-    schema = T.StructType([T.StructField("ask_id", T.LongType()), T.StructField("full_name", T.StringType()),
-                           T.StructField("position_code", T.StringType()), T.StructField("season", T.IntegerType()),
-                           T.StructField("n", T.LongType()), T.StructField("sum_dist", T.DoubleType()),
-                           T.StructField("sum_points", T.DoubleType())])
+    groups = player_groups(players_corpus)
+    order = ["avg_distance", "full_name", "position_code"]
+    schema = T.StructType([T.StructField("ask_id", T.LongType()), T.StructField("top_k", T.IntegerType()),
+                           T.StructField("full_name", T.StringType()), T.StructField("position_code", T.StringType()),
+                           T.StructField("seasons", T.IntegerType()), T.StructField("avg_points", T.DoubleType()),
+                           T.StructField("avg_distance", T.DoubleType())])
 
     def cell(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or cpdf.empty:
             return empty_frame(schema)
-        qm, qok = unit_rows(qpdf["vector"])
-        cm, cok = unit_rows(cpdf["vector"], qm.shape[1])
-        if cm.shape[1] != qm.shape[1]:
-            return empty_frame(schema)
-        dist = 1.0 - qm @ cm.T
-        names = cpdf["full_name"].fillna("").astype(str)
+        means = np.stack(cpdf["mean"].to_numpy())
+        probes, usable = unit_rows(qpdf["vector"], means.shape[1])
+        distances = np.floor((1.0 - probes @ means.T) * 1e4 + 0.5) / 1e4
+        named, names = cpdf["full_name"].notna(), cpdf["full_name"].fillna("").astype(str)
         parts = []
-        for i in np.flatnonzero(qok):
-            row = qpdf.iloc[i]
-            keep = cok & ~(names.str.contains(row["player_name"], regex=False).to_numpy()
-                           & cpdf["full_name"].notna().to_numpy())
-            if _given(row["same_position_only"]) and bool(row["same_position_only"]):
-                keep &= (cpdf["position_code"] == row["probe_position"]).to_numpy()
-            if not keep.any():
-                continue
-            sub = cpdf.loc[keep, ["full_name", "position_code", "season", "points"]].copy()
-            sub["d"] = dist[i, keep]
-            agg = sub.groupby(["full_name", "position_code", "season"], dropna=False).agg(
-                n=("d", "size"), sum_dist=("d", "sum"), sum_points=("points", "sum")).reset_index()
-            agg.insert(0, "ask_id", row["ask_id"])
-            parts.append(agg)
-        if not parts:
-            return empty_frame(schema)
-        return pd.concat(parts, ignore_index=True)[[f.name for f in schema.fields]]
-
-    partial = grid_apply(probes, corpus, "ask_id", keys, cell, schema)
-    if partial is None:
-        return asks.sparkSession.createDataFrame([], "ask_id bigint, rank int, full_name string, "
-                                                     "position_code string, seasons int, avg_points double, "
-                                                     "avg_distance double")
-    grouped = partial.groupBy("ask_id", "full_name", "position_code").agg(
-        F.count_distinct("season").cast("int").alias("seasons"),
-        F.round(F.sum("sum_points") / F.sum("n"), 1).alias("avg_points"),
-        F.round(F.sum("sum_dist") / F.sum("n"), 4).alias("avg_distance"))
-    w = Window.partitionBy("ask_id").orderBy("avg_distance", F.col("full_name").asc_nulls_first(),
-                                             F.col("position_code").asc_nulls_first())
-    ranked = (grouped.join(req.select("ask_id", "top_k"), "ask_id")
-              .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("top_k")))
-    return ranked.select("ask_id", F.col("rank").cast("int"), "full_name", "position_code", "seasons",
-                         "avg_points", "avg_distance")
+        for i in np.flatnonzero(usable):
+            ask = qpdf.iloc[i]
+            keep = ~(named & names.str.contains(ask["player_name"], regex=False)).to_numpy(bool)
+            if _given(ask["same_position_only"]) and bool(ask["same_position_only"]):
+                keep &= (cpdf["position_code"] == ask["probe_position"]).to_numpy(bool)
+            found, k = cpdf.loc[keep].assign(avg_distance=distances[i, keep]), int(ask["top_k"])
+            if 0 < k < len(found):
+                found = found[found["avg_distance"] <= np.partition(found["avg_distance"], k - 1)[k - 1]]
+            parts.append(found.sort_values(order, na_position="first").head(max(k, 0)).assign(ask_id=ask["ask_id"], top_k=k))
+        return pd.concat(parts, ignore_index=True)[schema.names] if parts else empty_frame(schema)
+
+    best = grid_apply(probes, groups, "ask_id", ["full_name", "position_code"], cell, schema)
+    if best is None:
+        best = asks.sparkSession.createDataFrame([], schema)
+    w = Window.partitionBy("ask_id").orderBy(*order)
+    return best.withColumn("rank", F.row_number().over(w)).where("rank <= top_k").select(
+        "ask_id", "rank", "full_name", "position_code", "seasons", "avg_points", "avg_distance")
 
 
 # ---- relevance checks --------------------------------------------------------
