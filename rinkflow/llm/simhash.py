@@ -109,7 +109,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, blocks: int = 3)
     b = prints.select(F.col("fingerprint").alias("b"), F.explode(F.concat(*visits)).alias("at")).select(
         "b", "at.block", "at.anchor")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    found = a.join(b, (a["block"] == b["block"]) & (a["anchor"] == b["anchor"]) & near)
+    # Spark's size estimate misses the copies that explode makes, so it could broadcast them all.
+    found = a.join(b.hint("merge"), (a["block"] == b["block"]) & (a["anchor"] == b["anchor"]) & near)
     return found.select("a", "b").distinct()
 
 
