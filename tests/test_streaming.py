@@ -84,3 +84,17 @@ def test_game_index_is_the_same_for_any_split(spark, sf001):
     assert sorted(map(tuple, told.collect())) == sorted(map(tuple, found.select("game_id", "narrative_text").collect()))
     again = embed(found.drop("vector"), "narrative_text")
     assert again.select("game_id", "vector").exceptAll(found.select("game_id", "vector")).isEmpty()
+
+
+def _in_folders(root):
+    """The same tables, each stored as a folder of files."""
+    out = tempfile.mkdtemp(prefix="folders-")
+    for name in ("landing_docs", "boxscore_docs", "global_feed_pages", "team_ref"):
+        os.mkdir(os.path.join(out, f"{name}.parquet"))
+        os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(out, f"{name}.parquet", "part-0.parquet"))
+    return out
+
+
+def test_details_stream_from_folders(spark, sf001):
+    found = {tuple(r) for r in Q.ingest_stream(spark, _in_folders(sf001)).collect()}
+    assert found and found == {tuple(r) for r in Q.ingest_stream(spark, sf001).collect()}
