@@ -98,3 +98,9 @@ def _in_folders(root):
 def test_details_stream_from_folders(spark, sf001):
     found = {tuple(r) for r in Q.ingest_stream(spark, _in_folders(sf001)).collect()}
     assert found and found == {tuple(r) for r in Q.ingest_stream(spark, sf001).collect()}
+
+
+def test_player_totals_stream_from_folders(spark, sf001):
+    found = Q.stream_player_season_stats(spark, _in_folders(sf001))
+    expected = Q.player_season_stats(spark, sf001).select(found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
