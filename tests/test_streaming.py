@@ -104,3 +104,9 @@ def test_player_totals_stream_from_folders(spark, sf001):
     found = Q.stream_player_season_stats(spark, _in_folders(sf001))
     expected = Q.player_season_stats(spark, sf001).select(found.columns)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+
+
+def test_global_games_stream_from_folders(spark, sf001):
+    found = Q.stream_global_games(spark, _in_folders(sf001))
+    expected = Q.silver_global_games(spark, sf001).select(found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
