@@ -110,3 +110,9 @@ def test_global_games_stream_from_folders(spark, sf001):
     found = Q.stream_global_games(spark, _in_folders(sf001))
     expected = Q.silver_global_games(spark, sf001).select(found.columns)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+
+
+def test_team_standings_stream_from_folders(spark, sf001):
+    found = Q.stream_team_standings(spark, _in_folders(sf001))
+    expected = Q.team_season_summary(spark, sf001).select(found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
