@@ -29,3 +29,14 @@ def test_the_encoder_remembers_a_bounded_number_of_words():
         encoder._slot(f"word{i}")
     assert len(encoder._cache) <= 100_001
     assert encoder._slot("word0") == HashingEncoder()._slot("word0")
+
+
+def test_merging_does_not_broadcast_the_stored_vectors(spark):
+    table = StampedTable(spark, run_dir(spark, "test-merge"), ["id"])
+    rows = spark.range(6000).select("id", F.array_repeat(F.lit(0.0), 384).alias("vector"), F.lit("a").alias("part"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        assert table.merge(rows, dt.datetime(2025, 1, 1)) == Change(0, 6000, 0)
+        assert table.merge(rows, dt.datetime(2025, 1, 2)) == Change(6000, 0, 0)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
