@@ -40,3 +40,15 @@ def test_merging_does_not_broadcast_the_stored_vectors(spark):
         assert table.merge(rows, dt.datetime(2025, 1, 2)) == Change(6000, 0, 0)
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_requests_in_several_blocks_find_what_an_exact_search_finds(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vector = lambda: [float(x) for x in rng.normal(size=8)]
+    corpus = spark.createDataFrame([(i, vector()) for i in range(200)], "id long, vector array<double>")
+    asks = spark.createDataFrame([(i, vector(), 1000 if i % 3 else 5) for i in range(20)], "ask_id long, vector array<double>, top_k int")
+    monkeypatch.setattr(ivf, "QUERY_BLOCK_ROWS", 6)
+    monkeypatch.setattr(ivf, "CORPUS_BLOCK_ROWS", 30)
+    lists, centroids = ivf.partition_vectors(corpus, ["id"], 4)
+    found = ivf.approx_search(asks, corpus, lists, centroids, ["id"], 2).select("ask_id", "rank", "id")
+    assert sorted(found.collect()) == sorted(vector_top_k(asks, corpus, ["id"]).select("ask_id", "rank", "id").collect())
