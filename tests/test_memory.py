@@ -52,3 +52,9 @@ def test_requests_in_several_blocks_find_what_an_exact_search_finds(spark, monke
     lists, centroids = ivf.partition_vectors(corpus, ["id"], 4)
     found = ivf.approx_search(asks, corpus, lists, centroids, ["id"], 2).select("ask_id", "rank", "id")
     assert sorted(found.collect()) == sorted(vector_top_k(asks, corpus, ["id"]).select("ask_id", "rank", "id").collect())
+
+
+def test_a_cell_of_the_search_grid_holds_a_million_pairs_at_most():
+    queries, rows = 50_000, 1_400_000
+    query_blocks, row_blocks = grid_blocks(queries, rows, 12)
+    assert queries / query_blocks * rows / row_blocks <= 1 << 20
