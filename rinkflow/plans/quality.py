@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +106,125 @@ def enrichment_coverage(tables: dict[str, DataFrame], text_col: str = "narrative
 
 # ---- JSON profiling ------------------------------------------------------------
 
+class Integer(str):
+    """A number without fraction or exponent, as written."""
+
+
+class Fraction(str):
+    """Any other number, as written."""
+
+
+JSON_TYPES = {dict: "object", list: "array", str: "string", Integer: "integer", Fraction: "double", bool: "boolean",
+              type(None): "null"}
+COUNTED = 100_000  # different values that a task holds before it passes their counts on
+
+
+def whole_number(digits: str) -> Integer | Fraction:
+    """Numbers of more than 38 digits are read as fractions, since no decimal holds them."""
+    return Integer(digits) if len(digits) < 39 or len(digits.lstrip("-")) < 39 else Fraction(digits)
+
+
+def no_json(word: str) -> None:
+    raise ValueError(f"{word} is no JSON value")
+
+
+def parsed_texts(payloads: Iterable[str]) -> Iterator:
+    """The values of those texts that are JSON and not nested too deeply for the parser."""
+    read = json.JSONDecoder(parse_int=whole_number, parse_float=Fraction, parse_constant=no_json).decode
+    for payload in payloads:
+        try:
+            yield read(payload)
+        except (ValueError, RecursionError):
+            pass
+
+
+def values_by_path(documents: list) -> Iterator[tuple[str, str, list]]:
+    """All values of parsed documents, at any depth, as lists by path and JSON type."""
+    todo = [("$", documents)]
+    while todo:
+        path, values = todo.pop()
+        by_type = defaultdict(list)
+        for value in values:
+            by_type[type(value)].append(value)
+        for kind, found in by_type.items():
+            yield path, JSON_TYPES[kind], found
+            if kind is dict:
+                fields = defaultdict(list)
+                for value in found:
+                    for name, inner in value.items():
+                        fields[name].append(inner)
+                todo += [(f"{path}.{name}", inner) for name, inner in fields.items()]
+            elif kind is list:
+                todo.append((f"{path}[*]", [inner for value in found for inner in value]))
+
+
+def count_values(docs: DataFrame, with_text: bool) -> DataFrame:
+    """How often values occur in documents (source, tag, payload), by path and JSON type.
+
+    ``with_text`` counts every scalar by its text, and otherwise ``documents`` tells
+    how many hold the path. Values are counted where the documents lie, so only
+    counts travel on, some of them in several parts."""
+    at_once = 100 if with_text else 1
+
+    def as_text(words: Iterable[str | None]) -> pa.Array:  # halves of surrogate pairs have no UTF-8 form
+        return pa.array([w if w is None else w.encode("utf-8", "replace") for w in words], pa.binary()).cast(pa.string())
+
+    def counts(found: dict[tuple, list[int]]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * 5
+        times = [pa.array([n[i] for n in found.values()], pa.int64()) for i in range(2)]
+        return pa.RecordBatch.from_arrays([*map(as_text, columns), *times],
+                                          ["source", "tag", "path", "json_type", "text", "occurrences", "documents"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, list[int]] = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                payloads = defaultdict(list)
+                for source, tag, payload in zip(*[c.to_pylist() for c in batch.slice(start, at_once).columns]):
+                    payloads[source, tag].append(payload)
+                for place, texts in payloads.items():
+                    for path, kind, found in values_by_path(list(parsed_texts(texts))):
+                        if kind == "boolean":
+                            found = ["true" if x else "false" for x in found]
+                        scalar = with_text and kind not in ("object", "array", "null")
+                        for text, n in Counter(found).items() if scalar else [(None, len(found))]:
+                            total = totals.setdefault((*place, path, kind, text), [0, 0])
+                            total[0] += n
+                            total[1] += 1
+                if len(totals) > COUNTED:
+                    yield counts(totals)
+                    totals = {}
+        yield counts(totals)
+
+    return docs.select("source", "tag", "payload").where("payload is not null").mapInArrow(
+        count, "source string, tag string, path string, json_type string, text string, occurrences long, documents long")
+
+
+def json_path_inventory(docs: DataFrame) -> DataFrame:
+    """Every path with its JSON type, values seen and documents holding it.
+
+    ``docs`` has columns source, doc_id and payload (JSON text). Rows that share
+    a ``doc_id`` are one document; only these are told apart by a tag."""
+    repeated = docs.groupBy(F.col("source").alias("of"), F.col("doc_id").alias("id")).count().where("count > 1 or id is null")
+    if repeated.isEmpty():
+        tagged = docs.withColumn("tag", F.lit(None).cast("string"))
+    else:
+        tagged = docs.join(repeated, F.expr("source = of and doc_id <=> id"), "left").withColumn(
+            "tag", F.when(F.col("count").isNotNull(), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    return count_values(tagged, with_text=False).groupBy("source", "path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"),
+        (F.coalesce(F.sum(F.when(F.col("tag").isNull(), F.col("documents"))), F.lit(0))
+         + F.count_distinct(F.when(F.col("tag") != "", F.col("tag")))).alias("documents"))
+
+
+def same_number(v: Column, kind: Column) -> Column:
+    """A number's text, the same for all ways to write its value (1.0, 1.00 and 1e0)."""
+    text, number = F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
+    plain = F.try_variant_get(v, "$", "decimal(38,18)")
+    text = F.when((kind == "DOUBLE") & (plain.cast("double") == number), plain.cast("string")).otherwise(text)
+    return F.regexp_replace(text, r"\.0*$|(\.\d*[1-9])0+$", "$1")
+
+
 def json_type(kind: Column) -> Column:
     """JSON type name from a Variant type description.
 
@@ -138,20 +262,6 @@ def json_nodes(docs: DataFrame) -> DataFrame:
                           F.col("value").alias("v"))
 
 
-def json_path_inventory(docs: DataFrame) -> DataFrame:
-    """Every path with its JSON type, values seen and documents holding it."""
-    return json_nodes(docs).groupBy("source", "path", "json_type").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("doc_id").alias("documents"))
-
-
-def same_number(v: Column, kind: Column) -> Column:
-    """A number's text, the same for all ways to write its value (1.0, 1.00 and 1e0)."""
-    text, number = F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
-    plain = F.try_variant_get(v, "$", "decimal(38,18)")
-    text = F.when((kind == "DOUBLE") & (plain.cast("double") == number), plain.cast("string")).otherwise(text)
-    return F.regexp_replace(text, r"\.0*$|(\.\d*[1-9])0+$", "$1")
-
-
 def value_profile(docs: DataFrame) -> DataFrame:
     """Per path and type of scalar values: their number, a sketch of the
     different ones and a sample. Profiles of several loads can be merged.

@@ -1,10 +1,11 @@
 """Files of single documents and profiles of JSON values. All documents are made up for these tests."""
 
 import datetime as dt
+import pathlib
 
 from rinkflow.operators.relational import union_all
 from rinkflow.plans import quality
-from rinkflow.session import run_dir
+from rinkflow.session import run_dir, shared_dir
 from rinkflow.sources.files import DocumentFiles
 from rinkflow.sources.landing import named_documents
 
@@ -50,3 +51,19 @@ def test_many_values_are_told_apart(spark):
     found = {r["path"]: (r["n_values"], r["distinct_values"]) for r in quality.merged_profiles(union_all(halves)).collect()}
     for path, true in (("$.v", 15000), ("$.w", 30000)):
         assert found[path][0] == 30000 and abs(found[path][1] - true) < 0.1 * true
+
+
+def test_documents_are_counted_once_by_id(spark):
+    docs = spark.createDataFrame([("s", 1, '{"a":[1,2]}'), ("s", 1, '{"a":[3]}'), ("s", 2, '{"a":[],"b\\ud83d":null}'),
+                                  ("s", None, '{"a":[4]}')], "source string, doc_id long, payload string")
+    found = {(r["path"], r["json_type"]): (r["occurrences"], r["documents"]) for r in quality.json_path_inventory(docs).collect()}
+    assert found == {("$", "object"): (4, 2), ("$.a", "array"): (4, 2), ("$.a[*]", "integer"): (4, 1), ("$.b?", "null"): (1, 1)}
+
+
+def test_values_are_counted_without_storing_them(spark):
+    """Every value once had a row of its own in the checkpoint folder, with all names of its document."""
+    held = lambda: {str(p) for p in pathlib.Path(shared_dir(spark).removeprefix("file:")).rglob("part-*")}
+    docs = spark.createDataFrame([("s", 1, '{"a":{"b":[1,{"c":"x"}]}}')], "source string, doc_id long, payload string")
+    before = held()
+    assert quality.json_path_inventory(docs).count() == 6
+    assert held() == before
