@@ -225,54 +225,20 @@ def same_number(v: Column, kind: Column) -> Column:
     return F.regexp_replace(text, r"\.0*$|(\.\d*[1-9])0+$", "$1")
 
 
-def json_type(kind: Column) -> Column:
-    """JSON type name from a Variant type description.
-
-    Whole numbers of up to 18 digits are BIGINT there, so a shorter decimal
-    without places was written with a fraction, like 0.0."""
-    return (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
-            .when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\((19|[2-3]\d),0\)$"), "integer")
-            .otherwise("double"))
-
-
-def json_nodes(docs: DataFrame) -> DataFrame:
-    """Every value in the documents with its path, JSON type and Variant ``v``.
-
-    Documents are walked level by level: each level's objects and arrays are
-    expanded with ``variant_explode`` into the next level. Each level is
-    written to the checkpoint folder so lineage stays one level deep.
-    ``docs`` has columns source, doc_id and payload (JSON text)."""
-    spark = docs.sparkSession
-    level = docs.select("source", "doc_id", F.lit("$").alias("path"), J.parse("payload").alias("v")).filter(
-        F.col("v").isNotNull())
-    seen = []
-    while True:
-        typed = level.withColumn("kind", F.schema_of_variant("v")).withColumn("json_type", json_type(F.col("kind")))
-        typed = typed.checkpoint()
-        seen.append(typed)
-        nested = typed.filter(F.col("json_type").isin("object", "array"))
-        if nested.isEmpty():
-            return union_all(seen)
-        ex = nested.select("source", "doc_id", "path", "json_type", "v").lateralJoin(
-            spark.tvf.variant_explode(F.col("v").outer()))
-        level = ex.select("source", "doc_id",
-                          F.when(F.col("json_type") == "object", F.concat("path", F.lit("."), F.col("key")))
-                          .otherwise(F.concat("path", F.lit("[*]"))).alias("path"),
-                          F.col("value").alias("v"))
-
-
 def value_profile(docs: DataFrame) -> DataFrame:
     """Per path and type of scalar values: their number, a sketch of the
     different ones and a sample. Profiles of several loads can be merged.
 
     A sketch leaves out empty strings, so each value gets a mark before it."""
-    nodes = json_nodes(docs).where("json_type in ('string', 'integer', 'double', 'boolean')")
-    text = F.try_variant_get("v", "$", "string")
-    value = F.when(F.col("json_type").isin("integer", "double"), same_number(F.col("v"), F.col("kind"))).otherwise(text)
-    return nodes.select("source", "path", "json_type", F.concat(F.lit("="), value).alias("value"),
-                        F.substring(text, 1, 100).alias("sample")).groupBy("source", "path", "json_type").agg(
-        F.count(F.lit(1)).alias("n_values"), F.hll_sketch_agg("value", 13).alias("sketch"), F.min("sample").alias("sample_value"))
+    values = count_values(docs.withColumn("tag", F.lit(None).cast("string")), with_text=True).where(
+        "json_type in ('string', 'integer', 'double', 'boolean')")
+    is_number = F.col("json_type").isin("integer", "double")
+    values = values.withColumn("v", F.explode(F.array(F.when(is_number, F.try_parse_json("text")))))
+    text = F.coalesce(F.try_variant_get("v", "$", "string"), "text")
+    value = F.when(is_number, F.coalesce(same_number(F.col("v"), F.schema_of_variant("v")), "text")).otherwise(F.col("text"))
+    return values.select("source", "path", "json_type", "occurrences", F.concat(F.lit("="), value).alias("value"),
+                         F.substring(text, 1, 100).alias("sample")).groupBy("source", "path", "json_type").agg(
+        F.sum("occurrences").alias("n_values"), F.hll_sketch_agg("value", 13).alias("sketch"), F.min("sample").alias("sample_value"))
 
 
 def merged_profiles(profiles: DataFrame) -> DataFrame:

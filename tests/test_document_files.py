@@ -65,5 +65,5 @@ def test_values_are_counted_without_storing_them(spark):
     held = lambda: {str(p) for p in pathlib.Path(shared_dir(spark).removeprefix("file:")).rglob("part-*")}
     docs = spark.createDataFrame([("s", 1, '{"a":{"b":[1,{"c":"x"}]}}')], "source string, doc_id long, payload string")
     before = held()
-    assert quality.json_path_inventory(docs).count() == 6
+    assert quality.json_path_inventory(docs).count() == 6 and quality.value_profile(docs).count() == 2
     assert held() == before
