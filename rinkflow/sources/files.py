@@ -35,12 +35,6 @@ class DocumentFiles:
         system.mkdirs(place)
         self.uri = system.makeQualified(place).toString()
 
-    def _files(self) -> DataFrame:
-        """All files; contents are read only where a column needs them."""
-        parts = F.split("path", "/")
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.uri).select(
-            F.element_at(parts, -2).alias("kind"), F.element_at(parts, -1).alias("file_name"), "length", "content")
-
     def add(self, docs: DataFrame) -> int:
         """Write the documents (kind, file_name, document) whose file does not exist; returns their number."""
         uri = self.uri
@@ -61,11 +55,39 @@ class DocumentFiles:
                     written += 1
                 yield pa.RecordBatch.from_pydict({"written": pa.array([written], pa.int64())})
 
-        new = docs.select("kind", "file_name", "document").join(self._files().select("kind", "file_name"), ["kind", "file_name"],
-                                                                 "left_anti")
-        return new.mapInArrow(write, "written long").agg(F.coalesce(F.sum("written"), F.lit(0))).first()[0]
+        # Tasks ask for each name themselves, so the driver need not list files that are there.
+        return docs.select("kind", "file_name", "document").mapInArrow(write, "written long").agg(
+            F.coalesce(F.sum("written"), F.lit(0))).first()[0]
 
     def read(self) -> DataFrame:
-        """One row per file with its size in bytes and its text."""
-        return self._files().select("kind", "file_name", F.col("length").alias("n_bytes"),
-                                    F.decode("content", "UTF-8").alias("document"))
+        """One row per file with its size in bytes and its text.
+
+        Tasks list the folders and open the files, so the driver holds no list of them."""
+        uri = self.uri
+        system, root = file_system(uri)
+        kinds = [(f.base_name,) for f in system.get_file_info(fs.FileSelector(root)) if f.type == fs.FileType.Directory]
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = file_system(uri)
+            for kind in (k for batch in batches for k in batch.column(0).to_pylist()):
+                names = [f.base_name for f in system.get_file_info(fs.FileSelector(posixpath.join(root, kind)))
+                         if f.is_file and not f.base_name.startswith(("_", "."))]
+                for i in range(0, len(names), 10_000):
+                    part = names[i:i + 10_000]
+                    yield pa.RecordBatch.from_pydict({"kind": [kind] * len(part), "file_name": part})
+
+        def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = file_system(uri)
+            for batch in batches:
+                for i in range(0, batch.num_rows, 100):
+                    part, contents = batch.slice(i, 100), []
+                    for row in part.to_pylist():
+                        with system.open_input_stream(posixpath.join(root, row["kind"], row["file_name"]), compression=None) as file:
+                            contents.append(file.read())
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())], ["kind", "file_name", "content"])
+
+        names = self.spark.createDataFrame(kinds, "kind string").repartition(max(len(kinds), 1)).mapInArrow(
+            listed, "kind string, file_name string")
+        tasks = 16 * self.spark.sparkContext.defaultParallelism
+        return names.repartition(tasks, "kind", "file_name").mapInArrow(opened, "kind string, file_name string, content binary").select(
+            "kind", "file_name", F.octet_length("content").cast("long").alias("n_bytes"), F.decode("content", "UTF-8").alias("document"))

@@ -19,6 +19,7 @@ def test_files_hold_documents_as_fetched(spark):
     assert area.add(docs(texts | {"a.json": "later"})) == 2
     assert area.add(docs(texts)) == 0
     assert {tuple(r) for r in area.read().collect()} == {("score", n, len(t.encode()), t) for n, t in texts.items()}
+    assert area.read().inputFiles() == []  # tasks list the files, not the driver
 
 
 def test_names_of_documents(spark):
