@@ -70,7 +70,7 @@ class Refresh:
         self.bronze.load(number, raw)
         marks = self.marks.read()
         arrived = {name: since_watermark(df, marks.get(name)) for name, df in (
-            ("detail", self.bronze.table("detail")), ("media", self.bronze.table("media")), ("global", self.bronze.feed_fetches()))}
+            ("detail", self.bronze.parsed_detail()), ("media", self.bronze.table("media")), ("global", self.bronze.feed_fetches()))}
         batch, outcomes = Batch(self, arrived, at), []
         try:
             for name in self.tables:
@@ -100,9 +100,10 @@ class Batch:
 
     def __init__(self, refresh: Refresh, arrived: dict[str, DataFrame], at: dt.datetime):
         self.tables, self.teams, self.arrived, self.at = refresh.tables, refresh.teams, arrived, at
-        self.detail = silver.parsed_detail(arrived["detail"]).drop("landing_json", "boxscore_json").checkpoint()
+        self.detail = arrived["detail"]
         # A landed game's documents never change, so known games of the batch are those that it brings.
-        self.games = silver.silver_games(self.detail).checkpoint()
+        self.known = silver.finished_games(self.detail)
+        self.games = silver.silver_games(self.known).checkpoint()
         self.seasons = [r[0] for r in self.games.select(season_part()).distinct().collect()]
 
     def merge(self, name: str) -> Change:
@@ -124,19 +125,19 @@ class Batch:
         return new.withColumn("part", F.lit("all")), None
 
     def silver_goals(self):
-        return self._of_games(silver.silver_goals(self.detail, self.games).select(*silver.GOAL_COLUMNS))
+        return self._of_games(silver.silver_goals(self.known, None).select(*silver.GOAL_COLUMNS))
 
     def silver_penalties(self):
-        return self._of_games(silver.penalty_rows(self.detail, self.games))
+        return self._of_games(silver.penalty_rows(self.known, None))
 
     def silver_three_stars(self):
-        return self._of_games(silver.silver_three_stars(self.detail, self.games))
+        return self._of_games(silver.silver_three_stars(self.known, None))
 
     def silver_skater_stats(self):
-        return self._of_games(silver.silver_skater_stats(self.detail, self.games))
+        return self._of_games(silver.silver_skater_stats(self.known, None))
 
     def silver_goalie_stats(self):
-        return self._of_games(silver.silver_goalie_stats(self.detail, self.games))
+        return self._of_games(silver.silver_goalie_stats(self.known, None))
 
     def silver_media_meta(self):
         """New events, and stored ones whose day and team a new game could match. Stored events keep their first copy."""

@@ -23,7 +23,6 @@ PAGE = ["game_date", "page_no"]
 PAGE_TABLES = {"scoreboard": ("scoreboard_pages", PAGE, "$.games", landing.land_scoreboards),
                "media": ("media_pages", PAGE, "$.events", landing.land_media_scoreboards),
                "global": ("global_feed_pages", [*PAGE, "api_offset"], None, landing.land_global_feed)}
-FETCH = ["game_id", "fetched_at", "fetch_id", "http_status", "payload"]
 
 
 class Bronze:
@@ -56,10 +55,16 @@ class Bronze:
     def table(self, name: str) -> DataFrame | None:
         """The rows of a table after the last finished run; None before the first."""
         if name == "detail":
-            return self._read(name)
+            stored = self._read(name)
+            return None if stored is None else stored.drop("landing", "boxscore")
         stored = self._pages(name)
         return None if stored is None else stored.where("game_count > 0")
 
+    def parsed_detail(self) -> DataFrame | None:
+        """The table detail with both documents as Variant columns instead of text."""
+        stored = self._read("detail")
+        return None if stored is None else stored.drop("landing_json", "boxscore_json")
+
     def feed_fetches(self) -> DataFrame | None:
         """Every readable fetch of the global feed, also those that later ones replace in its table."""
         return self._read("feed")
@@ -78,8 +83,9 @@ class Bronze:
         before = {r["table_name"]: r["rows_after"] for r in log.groupBy("table_name").agg(
             F.max_by("rows_after", "run").alias("rows_after")).collect()}
         folder = f"{self.path}/runs/{uuid.uuid4().hex}"
-        rejected = self._store_rejects(f"{folder}/rejects", raw)
-        self._store_detail(folder, raw["landing_docs"], raw["boxscore_docs"])
+        documents = {name: self._judged(f"{folder}/judged/{name}", raw[name]) for name in ("landing_docs", "boxscore_docs")}
+        rejected = self._store_rejects(f"{folder}/rejects", raw, documents)
+        self._store_detail(folder, documents["landing_docs"], documents["boxscore_docs"])
         inserted = self.spark.read.parquet(f"{folder}/detail").count()
         changes = {"detail": (["landing_docs", "boxscore_docs"], inserted, 0, 0)}
         for name, (source, keys, _, land) in PAGE_TABLES.items():
@@ -98,9 +104,15 @@ class Bronze:
                          had, new, replaced, had + new - removed, folder))
         self.spark.createDataFrame(rows, self.LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
-    def _store_rejects(self, path: str, raw: dict[str, DataFrame]) -> dict[str, int]:
-        found = [landing.rejects(raw[s], s, "fetch_id", landing.detail_rejection(None, "v"))
-                 for s in ("landing_docs", "boxscore_docs")]
+    def _judged(self, path: str, docs: DataFrame) -> DataFrame:
+        """The fetches stored with their parsed documents, so that all that follows parses none again."""
+        landing.judged_documents(docs).write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _store_rejects(self, path: str, raw: dict[str, DataFrame], documents: dict[str, DataFrame]) -> dict[str, int]:
+        found = [judged.where("reason is not null").select(
+            F.lit(s).alias("source"), F.col("fetch_id").cast("bigint").alias("row_id"), "fetched_at", "reason", "payload")
+            for s, judged in documents.items()]
         found += [landing.rejects(raw[s], s, "page_id", landing.page_rejection(items, "v"))
                   for s, _, items, _ in PAGE_TABLES.values() if s in raw]
         union_all(found).write.parquet(path)
@@ -108,16 +120,16 @@ class Bronze:
 
     def _store_detail(self, folder: str, summaries: DataFrame, boxscores: DataFrame) -> None:
         """Land games whose second document has come; valid documents without a partner wait for the next run."""
-        docs = {"landing": summaries.select(FETCH), "boxscore": boxscores.select(FETCH)}
+        docs = {"landing": summaries, "boxscore": boxscores}
         waiting, stored = self._read("waiting", last_only=True), self._read("detail")
         if waiting is not None:
-            docs = {kind: d.unionByName(waiting.where(F.col("kind") == kind).select(FETCH)) for kind, d in docs.items()}
-        landing.land_game_details(docs["landing"], docs["boxscore"], stored).write.parquet(f"{folder}/detail")
+            docs = {kind: d.unionByName(waiting.where(F.col("kind") == kind).drop("kind")) for kind, d in docs.items()}
+        landing.land_game_details(docs["landing"], docs["boxscore"], stored, keep_parsed=True).write.parquet(f"{folder}/detail")
         landed = self.spark.read.parquet(f"{folder}/detail").select("game_id")
         landed = landed if stored is None else landed.union(stored.select("game_id"))
-        union_all([landing.earliest_valid_documents(d).join(landed, "game_id", "left_anti").select(
-            F.lit(kind).alias("kind"), F.lit(200).alias("http_status"), "game_id", "fetched_at", "fetch_id", "payload")
-            for kind, d in docs.items()]).write.parquet(f"{folder}/waiting")
+        union_all([landing.earliest_valid_documents(d.join(landed, "game_id", "left_anti")).select(
+            F.lit(kind).alias("kind"), F.lit(200).alias("http_status"), "game_id", "fetched_at", "fetch_id", "payload", "v",
+            F.lit(None).cast("string").alias("reason")) for kind, d in docs.items()]).write.parquet(f"{folder}/waiting")
 
     @staticmethod
     def _changes(new: DataFrame, stored: DataFrame | None, keys: list[str]) -> tuple[int, int, int]:
