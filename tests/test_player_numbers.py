@@ -5,6 +5,7 @@ import numpy as np
 from rinkflow import queries as Q
 from rinkflow.operators.relational import global_rank
 from rinkflow.plans import fingerprints as P
+from rinkflow.plans.model import Hockey
 
 SEASON = 20242025
 
@@ -75,3 +76,8 @@ def test_style_drift(spark):
     found = {(r["player_id"], r["season"]): (r["previous_season"], r["drift"], r["drift_rank"]) for r in P.style_drift(corpus).collect()}
     assert found == {(2, 20222023): (20212022, 2.0, 1), (1, 20232024): (20212022, 1.0, 2), (5, 20222023): (20212022, 1.0, 3),
                      (1, 20242025): (20232024, 0.0, 4), (3, 20222023): (20212022, None, None)}
+
+
+def test_skater_lines_need_no_join_of_documents(spark, sf001, capsys):
+    Hockey(spark, sf001, checkpoint=True).skaters.explain()
+    assert "Join" not in capsys.readouterr().out
