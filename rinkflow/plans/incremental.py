@@ -86,7 +86,9 @@ def apply_detail_batch(wh: Warehouse, batch: DataFrame, teams: DataFrame, versio
                        at: dt.datetime) -> dict[str, int]:
     """Apply newly landed detail rows to every silver and gold table and
     write the results as ``version``. Returns row counts per table."""
-    parsed = silver.parsed_detail(batch).checkpoint()
+    parsed = batch
+    if not {"landing", "boxscore"} <= set(batch.columns):
+        parsed = silver.parsed_detail(batch).drop("landing_json", "boxscore_json").checkpoint()
 
     # games: upsert
     new_games = _stamp(silver.silver_games(parsed), at)

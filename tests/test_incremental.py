@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rinkflow import queries as Q
 from rinkflow.plans import feeds, incremental
 from rinkflow.plans.model import Hockey
 from rinkflow.session import run_dir
@@ -87,3 +88,8 @@ def test_replayed_run_rewrites_its_own_version(spark):
     restarted = incremental.Warehouse(spark, wh.path)   # a new driver replays the same run
     assert incremental.apply_detail_batch(restarted, batch, h.teams, 1, at) == first
     assert _rows(restarted.table("gold_team_seasons").read(), cols) == before
+
+
+def test_a_silver_refresh_starts_from_parsed_documents(spark, sf001):
+    detail = Q._refresh_sources(Hockey(spark, sf001, checkpoint=True))["detail"]
+    assert {"landing", "boxscore"} <= set(detail.columns) and "landing_json" not in detail.columns
