@@ -88,3 +88,15 @@ def test_careers_join_skating_and_goal(spark):
     assert one["narrative_text"] == ("Ann Example played 31 games from 2022-23 to 2023-24. Career goals: 3. Career assists: 4. "
                                      "Career points: 7.")
     assert two["narrative_text"] == "Player 2 played 10 games from 2023-24 to 2024-25. Career save percentage 0.901."
+
+
+def test_fetched_documents_are_parsed_once(spark, monkeypatch):
+    parse, parsed = J.with_parsed, []
+    monkeypatch.setattr(J, "with_parsed", lambda df, *names: parsed.append("fetch_id" in df.columns) or parse(df, *names))
+    raw = {"landing_docs": spark.createDataFrame([(1, 10, at(1), 200, '{"id":10,"season":20242025}'), (2, 11, at(1), 200, '{"id":11}')], DOCS),
+           "boxscore_docs": spark.createDataFrame([(1, 10, at(1), 200, '{"id":10}'), (2, 12, at(1), 500, "{}")], DOCS)}
+    tables = Bronze(spark, run_dir(spark, "test-parsed-once"))
+    tables.load(1, raw)
+    assert sum(parsed) == 2   # the summaries and the boxscores
+    detail = tables.parsed_detail().select("game_id", J.get_int("landing", "$.season"), J.get_int("boxscore", "$.id"))
+    assert [tuple(r) for r in detail.collect()] == [(10, 20242025, 10)]
