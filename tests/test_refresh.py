@@ -6,7 +6,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from rinkflow.operators.stamped import StampedTable
 from rinkflow.plans import feeds, gold, silver
 from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Refresh
 from rinkflow.session import run_dir
@@ -126,3 +128,18 @@ def test_a_run_makes_up_for_one_that_broke_off(spark, raw):
     for name, expected in full_load(raw, teams).items():
         assert rows(tables.tables[name].read(), expected.columns) == rows(expected, expected.columns), name
     assert {"silver_games", "silver_penalties"}.isdisjoint(changes(tables, 4)) and changes(tables, 4)["silver_three_stars"] == (1, 0)
+
+
+def test_several_tasks_write_a_large_folder(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table = StampedTable(spark, run_dir(spark, "test-stamped"), ["id"])
+        for day, n in ((1, 20_000), (2, 21_000)):
+            change = table.merge(spark.range(0, n, 1, 8).withColumn("part", F.lit("all")), at(day))
+            assert (change.before, change.inserted, change.updated) == ((0, 20_000, 0) if day == 1 else (20_000, 1_000, 0))
+            assert table.read().distinct().count() == n
+            assert len([f for f in files(table, "all") if f.endswith(".parquet")]) > 1
+    finally:
+        spark.conf.set(size, before)
