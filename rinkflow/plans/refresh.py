@@ -110,9 +110,11 @@ class Batch:
         new, parts = getattr(self, name)()
         return self.tables[name].merge(new, self.at, parts)
 
-    def _of_games(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Rows of the batch's games, which lie in the folder of the game's season."""
-        return rows.join(self.games.select("game_id", season_part().alias("part")), "game_id"), self.seasons
+    def _of_games(self, rows_of: Callable[..., DataFrame]) -> tuple[DataFrame, list[str]]:
+        """Rows of the batch's games, which lie in the folder of the game's season.
+
+        They bring the season along, since looking it up would shuffle all of them."""
+        return rows_of(self.known, None, carry=("season",)).withColumn("part", season_part()).drop("season"), self.seasons
 
     def silver_games(self):
         return self.games.withColumn("part", season_part()), self.seasons
@@ -125,19 +127,19 @@ class Batch:
         return new.withColumn("part", F.lit("all")), None
 
     def silver_goals(self):
-        return self._of_games(silver.silver_goals(self.known, None).select(*silver.GOAL_COLUMNS))
+        return self._of_games(silver.silver_goals)
 
     def silver_penalties(self):
-        return self._of_games(silver.penalty_rows(self.known, None))
+        return self._of_games(silver.penalty_rows)
 
     def silver_three_stars(self):
-        return self._of_games(silver.silver_three_stars(self.known, None))
+        return self._of_games(silver.silver_three_stars)
 
     def silver_skater_stats(self):
-        return self._of_games(silver.silver_skater_stats(self.known, None))
+        return self._of_games(silver.silver_skater_stats)
 
     def silver_goalie_stats(self):
-        return self._of_games(silver.silver_goalie_stats(self.known, None))
+        return self._of_games(silver.silver_goalie_stats)
 
     def silver_media_meta(self):
         """New events, and stored ones whose day and team a new game could match. Stored events keep their first copy."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.operators.stamped import StampedTable
 from rinkflow.plans import feeds, gold, silver
-from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Refresh
+from rinkflow.plans.refresh import GOLD_KEYS, SILVER_KEYS, Batch, Refresh
 from rinkflow.session import run_dir
 from rinkflow.sources import landing
 
@@ -130,6 +130,16 @@ def test_a_run_makes_up_for_one_that_broke_off(spark, raw):
     assert {"silver_games", "silver_penalties"}.isdisjoint(changes(tables, 4)) and changes(tables, 4)["silver_three_stars"] == (1, 0)
 
 
+def test_season_rows_are_found_without_joins(spark, raw):
+    tables = Refresh(spark, run_dir(spark, "test-refresh"), spark.createDataFrame([("AAA", "Team A")], TEAMS))
+    tables.bronze.load(1, raw)
+    arrived = {"detail": tables.bronze.parsed_detail()}
+    batch = Batch(tables, arrived, at(3))
+    for name in ("silver_goals", "silver_penalties", "silver_three_stars", "silver_skater_stats", "silver_goalie_stats"):
+        new, _ = getattr(batch, name)()
+        assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString(), name
+
+
 def test_several_tasks_write_a_large_folder(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
